@@ -53,7 +53,11 @@ def dedup_exact(df: DataFrame) -> DataFrame:
 
 
 def _cast_all(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
-    return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in columns])
+    """Select ``columns`` in order, casting only those whose type differs from the declared one."""
+    current = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    return df.select(
+        *[F.col(name) if current.get(name) == dtype else F.col(name).cast(dtype).alias(name) for name, dtype in columns]
+    )
 
 
 # ---------------------------------------------------------------- customers

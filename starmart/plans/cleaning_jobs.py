@@ -48,7 +48,9 @@ def _keys(id_col: str, uuid_col: str | None) -> list:
 
 
 def _select(df: DataFrame, id_col: str, uuid_col: str | None, columns: list[tuple[str, str]]) -> DataFrame:
-    return df.select(*_keys(id_col, uuid_col), *[F.col(n).cast(t).alias(n) for n, t in columns])
+    current = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    cols = [F.col(n) if current.get(n) == t else F.col(n).cast(t).alias(n) for n, t in columns]
+    return df.select(*_keys(id_col, uuid_col), *cols)
 
 
 # ---------------------------------------------------------------- customers
