@@ -8,7 +8,6 @@ gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -33,12 +32,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, never reused folder for one run's written tables."""
+    """A fresh, never reused folder name for one run's written tables; writers create it."""
     root = checkpoint_root(spark)
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder through the Hadoop file system of the path."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(conf).mkdirs(hpath)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -68,6 +68,13 @@ def load_table(
     return LoadReport(False, inserted)
 
 
+def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
+    cond = left[cols[0]].eqNullSafe(right[cols[0]])
+    for c in cols[1:]:
+        cond = cond & left[c].eqNullSafe(right[c])
+    return cond
+
+
 def upsert_partitions(
     spark: SparkSession,
     changes: DataFrame,
@@ -75,21 +82,32 @@ def upsert_partitions(
     keys: list[str],
     partition_cols: list[str],
     schema: T.StructType,
+    deletes: DataFrame | None = None,
 ) -> int:
     """Replace matched rows and insert the rest, rewriting only touched partitions.
 
+    ``deletes`` optionally lists keys whose stored rows are removed without a
+    replacement.
+
     The merged partitions are written to a fresh staging folder first and then
     swapped in with a dynamic partition overwrite.
     """
     changes = changes.select(*schema.fieldNames())
     target = read_table(spark, path, schema)
-    touched = changes.select(*partition_cols).distinct()
+    # Partitions of the new rows and of the rows they replace (a key may move partition).
+    touched_keys = changes.select(*keys)
+    if deletes is not None:
+        touched_keys = touched_keys.unionByName(deletes.select(*keys))
+    replaced = target.join(touched_keys, _null_safe(target, touched_keys, keys), "left_semi")
+    touched = changes.select(*partition_cols).unionByName(replaced.select(*partition_cols)).distinct()
     null_safe = [target[c].eqNullSafe(touched[c]) for c in partition_cols]
     cond = null_safe[0]
     for c in null_safe[1:]:
         cond = cond & c
     in_touched = target.join(touched, cond, "left_semi")
     merged = merge_upsert(in_touched, changes, keys).select(*schema.fieldNames())
+    if deletes is not None:
+        merged = merged.join(deletes.select(*keys), _null_safe(merged, deletes.select(*keys), keys), "left_anti")
     stage = new_work_dir(spark, "upsert")
     write_partitioned(merged, stage, partition_cols)
     staged = read_table(spark, stage, schema)
