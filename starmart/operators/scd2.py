@@ -70,18 +70,22 @@ def scd2_increment(dim: DataFrame, clean: DataFrame, spec: Scd2Spec) -> Scd2Incr
     current versions of the affected keys plus the new versions, each with its
     final interval, flag and surrogate key.
     """
-    watermark = dim.agg(F.max(spec.from_col).alias("m")).first()["m"]
+    stats = dim.agg(
+        F.max(spec.from_col).alias("mark"),
+        F.max(spec.surrogate_key).alias("top") if spec.surrogate_key else F.lit(None).alias("top"),
+    ).first()
+    watermark, top = stats["mark"], stats["top"] or 0
     candidates = versions_of(clean, spec)
     if watermark is not None:
-        fresh = candidates.where(F.col(spec.ts) > F.lit(watermark))
-        late = candidates.where(F.col(spec.ts) <= F.lit(watermark)).count()
+        is_fresh = F.col(spec.ts) > F.lit(watermark)
+        counts = candidates.agg(F.count_if(is_fresh).alias("fresh"), F.count_if(~is_fresh).alias("late")).first()
+        fresh, late, new_rows = candidates.where(is_fresh), counts["late"], counts["fresh"]
     else:
         fresh, late = candidates, 0
+        new_rows = candidates.count()
     fresh = fresh.drop(*[c for c in (spec.flag_col, spec.to_col) if c in fresh.columns])
     if spec.from_col in fresh.columns and spec.from_col != spec.ts:
         fresh = fresh.drop(spec.from_col)
-    fresh = fresh.checkpoint(eager=True)
-    new_rows = fresh.count()
     if new_rows == 0:
         return Scd2Increment(fresh.limit(0), late, 0)
     current = dim.where(F.col(spec.flag_col)).join(fresh.select(spec.key).distinct(), spec.key, "left_semi")
@@ -92,8 +96,7 @@ def scd2_increment(dim: DataFrame, clean: DataFrame, spec: Scd2Spec) -> Scd2Incr
         current.unionByName(fresh, allowMissingColumns=True), spec.key, spec.ts, spec.from_col, spec.to_col, spec.flag_col
     )
     if spec.surrogate_key:
-        start = dim.agg(F.coalesce(F.max(spec.surrogate_key), F.lit(0)).alias("m")).first()["m"]
         old = chained.where(F.col(spec.surrogate_key).isNotNull())
-        new = _number(chained.where(F.col(spec.surrogate_key).isNull()).drop(spec.surrogate_key), spec, int(start))
+        new = _number(chained.where(F.col(spec.surrogate_key).isNull()).drop(spec.surrogate_key), spec, int(top))
         chained = old.unionByName(new)
     return Scd2Increment(chained, late, new_rows)

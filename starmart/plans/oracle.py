@@ -1,11 +1,16 @@
-"""DuckDB SQL stating what some reports return, over the raw tables registered as views.
+"""DuckDB SQL stating what some jobs return, over the raw tables registered as views.
 
-These statements are an independent second implementation used by the tests
-to check the Spark jobs; they are not used by the jobs themselves.
+Each statement lives in ``sql/<job name>.sql`` beside this module.  They are
+an independent second implementation used by the tests to check the Spark
+jobs; the jobs never run them.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
 
 def oracle_sql() -> dict[str, str]:
-    return {}
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -220,9 +220,9 @@ def load_dimension(spark: SparkSession, clean: DataFrame, path: str, spec: Scd2S
     partitions = ["creation_year", "creation_month"]
     if not path_exists(spark, path):
         dim = scd2_initial(clean, spec).select(*columns)
-        write_partitioned(dim, path, partitions)
-        stored = spark.read.parquet(path)
-        total = stored.count()
+        obs = Observation("dimension_rows")
+        write_partitioned(dim.observe(obs, F.count(F.lit(1)).alias("rows")), path, partitions)
+        total = obs.get.get("rows", 0)
         return {"created": True, "rows": total, "late_rows": 0, "new_rows": total}
     current = spark.read.parquet(path).select(*columns)
     schema = current.schema

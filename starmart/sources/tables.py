@@ -49,23 +49,22 @@ def load_table(
     keys: list[str],
     partition_cols: list[str],
 ) -> LoadReport:
-    """Create the table on first load, otherwise insert only rows whose key is absent.
+    """Create the table on first load, otherwise append only rows whose key is absent.
 
-    The new rows are staged in the shared work folder before they are
-    appended, so the anti join never reads files that the same job writes.
+    The target's file listing is fixed when the anti join is planned, so the
+    append never reads the files it writes.  The inserted count is an
+    observed metric of the writing job, not an extra pass.
     """
+    from pyspark.sql import Observation
+
+    obs = Observation("inserted")
     if not path_exists(spark, path):
-        write_partitioned(df, path, partition_cols)
-        return LoadReport(True, spark.read.parquet(path).count())
+        write_partitioned(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, partition_cols)
+        return LoadReport(True, obs.get.get("rows", 0))
     target = read_table(spark, path, df.schema)
-    new_rows = merge_insert_only(target, df, keys)
-    stage = new_work_dir(spark, "stage")
-    write_partitioned(new_rows, stage, partition_cols)
-    staged = read_table(spark, stage, df.schema)
-    inserted = staged.count()
-    if inserted:
-        write_partitioned(staged, path, partition_cols, mode="append")
-    return LoadReport(False, inserted)
+    new_rows = merge_insert_only(target, df, keys).observe(obs, F.count(F.lit(1)).alias("rows"))
+    write_partitioned(new_rows, path, partition_cols, mode="append")
+    return LoadReport(False, obs.get.get("rows", 0))
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
@@ -83,7 +82,7 @@ def upsert_partitions(
     partition_cols: list[str],
     schema: T.StructType,
     deletes: DataFrame | None = None,
-) -> int:
+) -> None:
     """Replace matched rows and insert the rest, rewriting only touched partitions.
 
     ``deletes`` optionally lists keys whose stored rows are removed without a
@@ -111,11 +110,10 @@ def upsert_partitions(
     stage = new_work_dir(spark, "upsert")
     write_partitioned(merged, stage, partition_cols)
     staged = read_table(spark, stage, schema)
-    n = changes.count()
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         write_partitioned(staged, path, partition_cols, mode="overwrite")
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return n
+    return None
