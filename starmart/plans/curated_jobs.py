@@ -32,7 +32,7 @@ from starmart.plans.warehouse import (
     load_dimension,
 )
 from starmart.session import new_work_dir, path_exists
-from starmart.sources.tables import load_table
+from starmart.sources.tables import load_table, observed_rows
 
 log = logging.getLogger("starmart")
 
@@ -128,8 +128,8 @@ def fact_orders(spark: SparkSession, raw_dir: str, as_of=DEFAULT_AS_OF, path: st
     path = path or f"{new_work_dir(spark, 'fact')}/orders"
     written = _write_fact(spark, fact, "orders", path)
     counts = {
-        "input": clean_obs.get.get("rows"),
-        "latest": latest_obs.get.get("rows"),
+        "input": observed_rows(clean_obs),
+        "latest": observed_rows(latest_obs),
         "joined": written,
     }
     counts["orphans"] = counts["latest"] - written
@@ -148,7 +148,7 @@ def fact_order_items(spark: SparkSession, raw_dir: str, as_of=DEFAULT_AS_OF, pat
     )
     path = path or f"{new_work_dir(spark, 'fact')}/order_items"
     written = _write_fact(spark, fact, "order_items", path)
-    log.info("order line fact load %s", {"exploded": lines_obs.get.get("rows"), "joined": written})
+    log.info("order line fact load %s", {"exploded": observed_rows(lines_obs), "joined": written})
     return _stored(spark, path, fact)
 
 
@@ -188,7 +188,7 @@ def _two_batch_fact(spark: SparkSession, w: Warehouse, fact: str, cutoff) -> tup
     past = rest.where(F.col("created_at") > F.lit(watermark)) if watermark is not None else rest
     past, past_obs = _observed(past, f"past_watermark_{fact}")
     inserted = _write_fact(spark, bind(past), fact, path)
-    log.info("second %s load %s", fact, {"past_watermark": past_obs.get.get("rows"), "inserted": inserted})
+    log.info("second %s load %s", fact, {"past_watermark": observed_rows(past_obs), "inserted": inserted})
     return path, bind(first)
 
 

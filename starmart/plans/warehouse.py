@@ -24,7 +24,7 @@ from starmart.operators.joins import DEFAULT_HOT_KEY_ROWS, hot_keys_of
 from starmart.operators.scd2 import Scd2Spec, scd2_increment, scd2_initial
 from starmart.session import new_work_dir
 from starmart.sources.raw import read_records
-from starmart.sources.tables import load_table, read_table, upsert_partitions, write_partitioned
+from starmart.sources.tables import load_table, observed_rows, read_table, upsert_partitions, write_partitioned
 
 log = logging.getLogger("starmart")
 
@@ -197,8 +197,8 @@ def load_clean_table(
     report = load_table(spark, cleaned, path, CLEAN_KEYS[entity], CLEAN_PARTITIONS[entity])
     metrics = {
         "entity": entity,
-        "rows_read": read_obs.get.get("rows"),
-        "rows_deduplicated": clean_obs.get.get("rows"),
+        "rows_read": observed_rows(read_obs),
+        "rows_deduplicated": observed_rows(clean_obs),
         "rows_inserted": report.rows_inserted,
         "created": report.created,
     }
@@ -222,7 +222,7 @@ def load_dimension(spark: SparkSession, clean: DataFrame, path: str, spec: Scd2S
         dim = scd2_initial(clean, spec).select(*columns)
         obs = Observation("dimension_rows")
         write_partitioned(dim.observe(obs, F.count(F.lit(1)).alias("rows")), path, partitions)
-        total = obs.get.get("rows", 0)
+        total = observed_rows(obs)
         return {"created": True, "rows": total, "late_rows": 0, "new_rows": total}
     current = spark.read.parquet(path).select(*columns)
     schema = current.schema

@@ -16,6 +16,14 @@ from starmart.operators.merge import merge_insert_only, merge_upsert
 from starmart.session import new_work_dir, path_exists
 
 
+def observed_rows(obs) -> int:
+    """Row count gathered by an observation; Spark drops the metric when it proves a plan empty."""
+    try:
+        return int(obs.get.get("rows", 0))
+    except Exception:
+        return 0
+
+
 @dataclass
 class LoadReport:
     """Row counts of one table load."""
@@ -60,11 +68,11 @@ def load_table(
     obs = Observation("inserted")
     if not path_exists(spark, path):
         write_partitioned(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, partition_cols)
-        return LoadReport(True, obs.get.get("rows", 0))
+        return LoadReport(True, observed_rows(obs))
     target = read_table(spark, path, df.schema)
     new_rows = merge_insert_only(target, df, keys).observe(obs, F.count(F.lit(1)).alias("rows"))
     write_partitioned(new_rows, path, partition_cols, mode="append")
-    return LoadReport(False, obs.get.get("rows", 0))
+    return LoadReport(False, observed_rows(obs))
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
