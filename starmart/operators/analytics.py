@@ -97,8 +97,15 @@ def risk_features(payments: DataFrame) -> DataFrame:
 
 
 def train_chargeback_model(train: DataFrame, label: str = "has_chargeback"):
-    """Fit a logistic regression on one-hot attributes and scaled amounts."""
-    from pyspark.ml import Pipeline
+    """Fit a logistic regression on one-hot attributes and scaled amounts.
+
+    The fitted pipeline is saved to the shared work folder and loaded back, so
+    the model that scores is the stored one (and carries no training summary
+    into the scoring tasks).
+    """
+    from pyspark.ml import Pipeline, PipelineModel
+
+    from starmart.session import new_work_dir
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
@@ -112,7 +119,10 @@ def train_chargeback_model(train: DataFrame, label: str = "has_chargeback"):
     )
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in RISK_CATEGORICAL] + RISK_NUMERIC, outputCol="features")
     model = LogisticRegression(maxIter=50, regParam=0.01, standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, model]).fit(data)
+    fitted = Pipeline(stages=[*indexers, encoder, assembler, model]).fit(data)
+    path = new_work_dir(train.sparkSession, "chargeback-model")
+    fitted.save(path)
+    return PipelineModel.load(path)
 
 
 def score_chargeback_risk(model, payments: DataFrame) -> DataFrame:

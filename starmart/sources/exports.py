@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "multiLine": "true"}
+# On read, an unquoted empty field is NULL and a quoted one an empty string: the
+# parser reports unquoted empties as this marker, which never occurs in text.
+CSV_READ_NULL = "\u0000null"
 
 
 def write_raw_json(df: DataFrame, path: str, batch_size: int = 50_000, batch_col: str = "source_file") -> None:
@@ -55,7 +58,7 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", CSV_READ_NULL).csv(path)
 
 
 def export_parquet(df: DataFrame, path: str) -> None:
