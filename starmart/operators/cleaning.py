@@ -47,11 +47,30 @@ def _timestamp(value) -> Column:
     return F.lit(ts).cast("timestamp_ntz")
 
 
-def dedup_exact(df: DataFrame) -> DataFrame:
-    """Remove records identical in every column, nested ones included."""
+def dedup_exact(df: DataFrame, cluster_by=None) -> DataFrame:
+    """Remove records identical in every column, nested ones included.
+
+    With ``cluster_by`` (a column or expression) the rows are hash-partitioned
+    on it first: duplicates still meet (they share it), and later windows or
+    aggregates on the same expression reuse the partitioning instead of
+    shuffling again.
+    """
+    if cluster_by is not None:
+        return df.withColumn("__cluster", cluster_by).repartition("__cluster").dropDuplicates().drop("__cluster")
     return df.dropDuplicates()
 
 
+def _dedup_by_id(raw: DataFrame, id_col: str) -> DataFrame:
+    """Exact-duplicate removal clustered by the typed id, which replaces the raw id.
+
+    The typed id is a function of the raw one, so grouping on it as well does
+    not change which records are duplicates; the windows and aggregates that
+    follow on the id then reuse this partitioning.
+    """
+    keyed = raw.withColumn("__cluster", as_int(id_col)).repartition("__cluster").dropDuplicates()
+    return keyed.withColumn(id_col, F.col("__cluster")).drop("__cluster")
+
+
 def _cast_all(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     """Select ``columns`` in order, casting only those whose type differs from the declared one."""
     current = {f.name: f.dataType.simpleString() for f in df.schema.fields}
@@ -139,7 +158,7 @@ def customer_spend_columns(df: DataFrame) -> dict[str, Column]:
 def clean_customer_records(raw: DataFrame, as_of=DEFAULT_AS_OF, run_time=None) -> DataFrame:
     """Raw customer records to the clean customer history table."""
     run_time = run_time if run_time is not None else as_of
-    typed = type_customers(dedup_exact(raw))
+    typed = type_customers(_dedup_by_id(raw, "customer_id"))
     derived = typed.withColumns(customer_contact_columns(typed))
     derived = derived.withColumns(customer_age_columns(derived, as_of))
     derived = derived.withColumns(customer_spend_columns(derived))
@@ -280,7 +299,7 @@ def product_flag_columns(df: DataFrame, as_of=DEFAULT_AS_OF) -> dict[str, Column
 
 def clean_product_records(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Raw product records to the clean product history table."""
-    typed = type_products(dedup_exact(raw))
+    typed = type_products(_dedup_by_id(raw, "product_id"))
     out = typed.withColumn("full_category", F.concat_ws(" > ", "category", "subcategory"))
     out = out.withColumns(product_profit_columns(out, as_of))
     out = out.withColumns(product_band_columns(out))
@@ -401,7 +420,7 @@ def order_flag_columns(df: DataFrame) -> dict[str, Column]:
 
 def clean_order_records(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Raw order records to the clean order history table, lines kept nested."""
-    typed = type_orders(dedup_exact(raw))
+    typed = type_orders(_dedup_by_id(raw, "order_id"))
     out = typed.withColumns(order_lead_time_columns(typed, as_of))
     out = out.withColumns(order_repair_columns(out))
     out = out.withColumns(order_flag_columns(out))
@@ -514,6 +533,6 @@ def derive_payments(typed: DataFrame) -> DataFrame:
 
 def clean_payment_records(raw: DataFrame) -> DataFrame:
     """Raw payment attempts to the clean payment history table."""
-    out = derive_payments(type_payments(dedup_exact(raw)))
+    out = derive_payments(type_payments(_dedup_by_id(raw, "payment_id")))
     out = out.withColumns({"payment_year": F.year("payment_date"), "payment_month": F.month("payment_date")})
     return _cast_all(out, CLEAN_PAYMENT_COLUMNS)

@@ -9,35 +9,46 @@ partition, so a proven-small table) gives a running offset, and a row's key is
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.session import checkpoint_root
 
 
-def surrogate_keys(
+def range_layout(
     df: DataFrame,
     order_cols: list[str],
-    key_col: str,
-    start: int = 0,
-    partitions: int | None = None,
     cluster_col: str | None = None,
+    partitions: int | None = None,
+    distinct_on: list[str] | None = None,
 ) -> DataFrame:
-    """Number rows ``start + 1 .. start + N`` in ``order_cols`` order, densely.
+    """Range-partition on ``cluster_col`` (or the ordering), sort each partition, checkpoint.
 
-    ``cluster_col`` keeps all rows of one value in one partition (range
-    partitioning on it alone), which lets a later window over that column
-    reuse the layout without another shuffle.
+    ``distinct_on`` keeps one row per value of those columns; when they
+    include ``cluster_col`` the duplicates meet inside one partition, so this
+    needs no extra shuffle.  The checkpoint fixes the layout for every later
+    read, and it keeps its partitioning, so a later window or aggregate on
+    ``cluster_col`` needs no shuffle either.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     range_cols = [cluster_col] if cluster_col else order_cols
-    laid_out = (
-        df.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in range_cols])
-        .sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in order_cols])
-        .checkpoint(eager=True)
-    )
+    laid = df.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in range_cols])
+    if distinct_on:
+        laid = laid.dropDuplicates(distinct_on)
+    laid = laid.sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in order_cols])
+    # The input is kept while the range bounds are sampled and the layout is
+    # written, so it is computed once rather than once per job.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = laid.checkpoint(eager=True)
+    source.unpersist()
+    return out
+
+
+def number_laid_out(laid_out: DataFrame, key_col: str, start: int = 0) -> DataFrame:
+    """Keys ``start + 1 ..`` in the order of a checkpointed range layout."""
     positioned = laid_out.withColumn("__pid", F.spark_partition_id()).withColumn(
         "__pos", F.monotonically_increasing_id() - (F.col("__pid").cast("long") * F.lit(1 << 33))
     )
@@ -51,3 +62,21 @@ def surrogate_keys(
         .withColumn(key_col, (F.lit(int(start)) + F.col("__offset") + F.col("__pos") + 1).cast("bigint"))
         .drop("__pid", "__pos", "__offset")
     )
+
+
+def surrogate_keys(
+    df: DataFrame,
+    order_cols: list[str],
+    key_col: str,
+    start: int = 0,
+    partitions: int | None = None,
+    cluster_col: str | None = None,
+) -> DataFrame:
+    """Number rows ``start + 1 .. start + N`` in ``order_cols`` order, densely.
+
+    ``cluster_col`` keeps all rows of one value in one partition (range
+    partitioning on it alone), which lets a later window over that column
+    reuse the layout without another shuffle.
+    """
+    laid_out = range_layout(df, order_cols, cluster_col, partitions)
+    return number_laid_out(laid_out, key_col, start)

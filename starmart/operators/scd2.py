@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import surrogate_keys
+from starmart.operators.keys import number_laid_out, range_layout, surrogate_keys
 from starmart.operators.windows import validity_intervals
 
 
@@ -45,12 +45,19 @@ def _number(df: DataFrame, spec: Scd2Spec, start: int) -> DataFrame:
 
 
 def scd2_initial(clean: DataFrame, spec: Scd2Spec) -> DataFrame:
-    """Every version of the clean history with its interval, flag and a dense key 1..N."""
-    base = versions_of(clean, spec).drop(*[c for c in (spec.flag_col, spec.to_col) if c in clean.columns])
+    """Every version of the clean history with its interval, flag and a dense key 1..N.
+
+    One range partitioning on the business key serves the (key, time)
+    deduplication, the key numbering and the validity window.
+    """
+    base = clean.where(F.col(spec.key).isNotNull() & F.col(spec.ts).isNotNull())
+    base = base.drop(*[c for c in (spec.flag_col, spec.to_col) if c in clean.columns])
     if spec.from_col in base.columns and spec.from_col != spec.ts:
         base = base.drop(spec.from_col)
-    versioned = validity_intervals(base, spec.key, spec.ts, spec.from_col, spec.to_col, spec.flag_col)
-    return _number(versioned, spec, 0)
+    laid = range_layout(base, [spec.key, spec.ts], cluster_col=spec.key, distinct_on=[spec.key, spec.ts])
+    if spec.surrogate_key:
+        laid = number_laid_out(laid, spec.surrogate_key, 0)
+    return validity_intervals(laid, spec.key, spec.ts, spec.from_col, spec.to_col, spec.flag_col)
 
 
 @dataclass
