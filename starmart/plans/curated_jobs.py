@@ -51,7 +51,13 @@ FACT_PARTITIONS = {
 def _stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """A written table read back in the column order and types of ``like``."""
     stored = spark.read.parquet(path)
-    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields])
+    current = {f.name: f.dataType.simpleString() for f in stored.schema.fields}
+    return stored.select(
+        *[
+            F.col(f.name) if current.get(f.name) == f.dataType.simpleString() else F.col(f.name).cast(f.dataType).alias(f.name)
+            for f in like.schema.fields
+        ]
+    )
 
 
 def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
