@@ -59,3 +59,20 @@ def clean_upper(c) -> Column:
 def clean_initcap(c) -> Column:
     """Trim, then upper-case each space-separated word's first letter and lower the rest."""
     return F.initcap(F.trim(_col(c)))
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a datetime, a date or ISO text.
+
+    The value goes through its text form, so neither the driver's local zone
+    nor the session zone can shift it.
+    """
+    import datetime as _dt
+
+    if isinstance(value, _dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, _dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")

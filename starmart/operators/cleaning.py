@@ -30,6 +30,7 @@ from starmart.functions import (
     parse_time_of_day,
     parse_timestamp,
 )
+from starmart.functions.parsing import ntz_literal
 from starmart.operators.windows import mark_current
 
 
@@ -38,13 +39,7 @@ def _date(as_of) -> Column:
 
 
 def _timestamp(value) -> Column:
-    if isinstance(value, _dt.datetime):
-        ts = value
-    elif isinstance(value, _dt.date):
-        ts = _dt.datetime(value.year, value.month, value.day)
-    else:
-        ts = _dt.datetime.fromisoformat(str(value))
-    return F.lit(ts).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 def dedup_exact(df: DataFrame, cluster_by=None) -> DataFrame:

@@ -19,9 +19,15 @@ def latest_orders(clean_orders: DataFrame) -> DataFrame:
     return latest_per_key(clean_orders, "order_id", "created_at")
 
 
-def order_fact(latest: DataFrame, dim_customers: DataFrame, how: str = "inner", **join_opts) -> DataFrame:
-    """Order header (every clean column but the lines) with the customer version key."""
-    header = latest.drop("order_items")
+def order_fact(
+    latest: DataFrame, dim_customers: DataFrame, how: str = "inner", keep_items: bool = False, **join_opts
+) -> DataFrame:
+    """Order header (every clean column but the lines) with the customer version key.
+
+    ``keep_items`` keeps the nested lines, so the lines of fact orders can be
+    exploded from the same pass over the orders.
+    """
+    header = latest if keep_items else latest.drop("order_items")
     return point_in_time_join(header, dim_customers, "customer_id", "created_at", "sk_customer", how, **join_opts)
 
 

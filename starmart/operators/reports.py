@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.config import EMPTY_WATERMARK
+from starmart.functions.parsing import ntz_literal
 from starmart.operators.keys import surrogate_keys
 
 
@@ -24,16 +25,18 @@ def _pct(part: Column, whole: Column) -> Column:
     return F.round(F.try_divide(part.cast("decimal(20,0)") * F.lit(100), whole), 2).cast("decimal(5,2)")
 
 
-def category_sales(items: DataFrame, dim_products: DataFrame, orders: DataFrame) -> DataFrame:
+def category_sales(items: DataFrame, dim_products: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     """Lines, distinct orders, quantity and revenue per product category and subcategory.
 
     Lines join their exact product version on the surrogate key, so a line
-    is counted once however many versions its product has.
+    is counted once however many versions its product has.  Lines of orders
+    missing from ``orders`` are left out; pass ``None`` when ``items`` holds
+    only lines of fact orders already.
     """
     versions = dim_products.select("sk_product", "category", "subcategory")
-    lines = items.select("order_id", "sk_product", "quantity", "line_total").join(
-        orders.select("order_id"), "order_id", "left_semi"
-    )
+    lines = items.select("order_id", "sk_product", "quantity", "line_total")
+    if orders is not None:
+        lines = lines.join(orders.select("order_id"), "order_id", "left_semi")
     return (
         lines.join(versions, "sk_product")
         .groupBy("category", "subcategory")
@@ -375,7 +378,7 @@ def list_partitions(orders: DataFrame) -> DataFrame:
 
 def load_watermarks(clean: dict[str, DataFrame], dims: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Greatest load time of each clean table (1900-01-01 when empty) and greatest dimension key."""
-    empty = F.lit(EMPTY_WATERMARK).cast("timestamp_ntz")
+    empty = ntz_literal(EMPTY_WATERMARK)
     parts = []
     for name, df in clean.items():
         wm = df.agg(F.coalesce(F.max("created_at"), empty).alias("watermark"))

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.parsing import ntz_literal
 from starmart.operators.keys import number_laid_out, range_layout, surrogate_keys
 from starmart.operators.windows import validity_intervals
 
@@ -84,7 +85,7 @@ def scd2_increment(dim: DataFrame, clean: DataFrame, spec: Scd2Spec) -> Scd2Incr
     watermark, top = stats["mark"], stats["top"] or 0
     candidates = versions_of(clean, spec)
     if watermark is not None:
-        is_fresh = F.col(spec.ts) > F.lit(watermark)
+        is_fresh = F.col(spec.ts) > ntz_literal(watermark)
         counts = candidates.agg(F.count_if(is_fresh).alias("fresh"), F.count_if(~is_fresh).alias("late")).first()
         fresh, late, new_rows = candidates.where(is_fresh), counts["late"], counts["fresh"]
     else:

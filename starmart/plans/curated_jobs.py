@@ -16,8 +16,6 @@ from starmart.config import DEFAULT_AS_OF, DEFAULT_CUTOFF
 from starmart.operators import facts as FA
 from starmart.operators.scd2 import Scd2Spec, scd2_initial
 from starmart.plans.warehouse import (
-    CLEAN_KEYS,
-    CLEAN_PARTITIONS,
     CUSTOMER_SCD2,
     DIM_CUSTOMER_COLUMNS,
     DIM_PRODUCT_COLUMNS,
@@ -31,6 +29,7 @@ from starmart.plans.warehouse import (
     load_clean_table,
     load_dimension,
 )
+from starmart.functions.parsing import ntz_literal
 from starmart.session import new_work_dir, path_exists
 from starmart.sources.tables import load_table, observed_rows
 
@@ -191,7 +190,7 @@ def _two_batch_fact(spark: SparkSession, w: Warehouse, fact: str, cutoff) -> tup
     _write_fact(spark, bind(first), fact, path)
     watermark = spark.read.parquet(path).agg(F.max("created_at").alias("m")).first()["m"]
     rest = clean.where(~(F.col("created_at") < cut) | F.col("created_at").isNull())
-    past = rest.where(F.col("created_at") > F.lit(watermark)) if watermark is not None else rest
+    past = rest.where(F.col("created_at") > ntz_literal(watermark)) if watermark is not None else rest
     past, past_obs = _observed(past, f"past_watermark_{fact}")
     inserted = _write_fact(spark, bind(past), fact, path)
     log.info("second %s load %s", fact, {"past_watermark": observed_rows(past_obs), "inserted": inserted})
@@ -307,5 +306,5 @@ def dims_exist(spark: SparkSession, warehouse_dir: str) -> bool:
 __all__ = [
     "build_warehouse", "dim_customers", "dim_products", "fact_incremental", "fact_order_items",
     "fact_order_items_incremental", "fact_orders", "fact_payments", "fact_payments_incremental",
-    "scd2_custom_columns", "scd2_incremental", "CLEAN_KEYS", "CLEAN_PARTITIONS",
+    "scd2_custom_columns", "scd2_incremental",
 ]

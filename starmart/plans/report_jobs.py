@@ -20,7 +20,7 @@ def _w(spark, raw_dir, as_of=DEFAULT_AS_OF) -> Warehouse:
 
 def category_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     w = _w(spark, raw_dir)
-    return R.category_sales(w.fact_order_items, w.dim_products, w.fact_orders)
+    return R.category_sales(w.fact_order_lines_bound, w.dim_products)
 
 
 def revenue_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:

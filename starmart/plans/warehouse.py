@@ -9,7 +9,6 @@ merge for history tables and a partition upsert for dimensions.
 
 from __future__ import annotations
 
-import datetime as _dt
 import logging
 from functools import cached_property
 
@@ -171,6 +170,15 @@ class Warehouse:
         hot = self.hot_keys("order_records", "product_id", nested="order_items")
         return FA.order_item_fact(self.latest_orders, self.dim_products, hot_keys=hot)
 
+    @cached_property
+    def fact_order_lines_bound(self) -> DataFrame:
+        """Lines of the fact orders only (orders with a customer version), from one pass over the orders."""
+        bound = FA.order_fact(
+            self.latest_orders, self.dim_customers, keep_items=True, hot_keys=self.hot_keys("order_records", "customer_id")
+        )
+        hot = self.hot_keys("order_records", "product_id", nested="order_items")
+        return FA.order_item_fact(bound, self.dim_products, hot_keys=hot)
+
     @cached_property
     def fact_payments(self) -> DataFrame:
         hot = self.hot_keys("payment_records", "customer_id")
@@ -246,6 +254,6 @@ def dimension_report(dim: DataFrame) -> DataFrame:
 
 
 def cutoff_ts(cutoff) -> F.Column:
-    if isinstance(cutoff, str):
-        cutoff = _dt.datetime.fromisoformat(cutoff)
-    return F.lit(cutoff).cast("timestamp_ntz")
+    from starmart.functions.parsing import ntz_literal
+
+    return ntz_literal(cutoff)
