@@ -426,3 +426,27 @@ def late_rows_report(records: dict[str, DataFrame], landing_log: DataFrame) -> D
         )
         .select("entity", "run_number", "watermark", "late_rows", "null_time_rows")
     )
+
+
+def dimension_as_of(dim: DataFrame, at) -> DataFrame:
+    """The version of every key valid at ``at``: ``effective_from <= at < effective_to`` (open end allowed)."""
+    ts = ntz_literal(at)
+    valid = (F.col("effective_from") <= ts) & (F.col("effective_to").isNull() | (ts < F.col("effective_to")))
+    return dim.where(valid)
+
+
+def order_revision_history(clean_orders: DataFrame) -> DataFrame:
+    """Orders loaded more than once: load-time versions, first and last load time and status.
+
+    One aggregation per order id with ``min_by``/``max_by``; no window and no
+    self-join, so an order's versions never need to meet in one sorted group.
+    """
+    rows = clean_orders.where(F.col("order_id").isNotNull() & F.col("created_at").isNotNull())
+    per_order = rows.groupBy("order_id").agg(
+        F.count_distinct("created_at").alias("versions"),
+        F.min("created_at").alias("first_created_at"),
+        F.max("created_at").alias("last_created_at"),
+        F.min_by("order_status", "created_at").alias("first_status"),
+        F.max_by("order_status", "created_at").alias("last_status"),
+    )
+    return per_order.where(F.col("versions") > 1)

@@ -204,3 +204,18 @@ def late_rows_report(spark: SparkSession, raw_dir: str) -> DataFrame:
         "payments": read_records(spark, raw_dir, "payment_records"),
     }
     return R.late_rows_report(records, read_records(spark, raw_dir, "landing_log"))
+
+
+DEFAULT_SNAPSHOT = _dt.datetime(2024, 7, 1)
+
+
+def customers_as_of(spark: SparkSession, raw_dir: str, at=DEFAULT_SNAPSHOT) -> DataFrame:
+    """Every customer's version valid at ``at``, as a report would have seen it then."""
+    dim = _w(spark, raw_dir).dim_customers
+    return R.dimension_as_of(dim, at).select(
+        "customer_id", "sk_customer", "effective_from", "effective_to", "customer_segment", "email"
+    )
+
+
+def order_revision_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return R.order_revision_history(_w(spark, raw_dir).clean_orders)

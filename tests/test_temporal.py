@@ -111,3 +111,24 @@ def test_load_table_rerun_adds_nothing(spark, sf0001):
     assert first.created and first.rows_inserted == clean.count()
     assert again.rows_inserted == 0
     assert read_table(spark, path, clean.schema).count() == clean.count()
+
+
+def test_snapshot_and_revisions_brute_force(spark, sf001):
+    from starmart.operators import reports as R
+
+    w = Warehouse(spark, sf001)
+    at = dt.datetime(2024, 7, 1)
+    snap = {r.customer_id: r.sk_customer for r in R.dimension_as_of(w.dim_customers, at).collect()}
+    want = {}
+    for r in w.dim_customers.select("customer_id", "sk_customer", "effective_from", "effective_to").collect():
+        if r.effective_from <= at and (r.effective_to is None or at < r.effective_to):
+            assert r.customer_id not in want
+            want[r.customer_id] = r.sk_customer
+    assert snap == want
+    versions = {}
+    for r in w.clean_orders.select("order_id", "created_at", "order_status").collect():
+        if r.order_id is not None and r.created_at is not None:
+            versions.setdefault(r.order_id, {})[r.created_at] = r.order_status
+    got = {r.order_id: (r.versions, r.first_created_at, r.last_created_at) for r in R.order_revision_history(w.clean_orders).collect()}
+    expected = {k: (len(v), min(v), max(v)) for k, v in versions.items() if len(v) > 1}
+    assert got == expected
