@@ -87,7 +87,7 @@ def point_in_time_join(
 
 def affected_current_rows(dim: DataFrame, changes: DataFrame, key: str, flag_col: str = "is_current") -> DataFrame:
     """Current versions of the keys that have new versions (a semi join)."""
-    return dim.where(F.col(flag_col)).join(changes.select(key), key, "left_semi")
+    return dim.where(F.col(flag_col)).join(changes.select(key).distinct(), key, "left_semi")
 
 
 def star_join(fact: DataFrame, *dims: tuple[DataFrame, str]) -> DataFrame:

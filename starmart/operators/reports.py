@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.config import EMPTY_WATERMARK
 from starmart.functions.parsing import ntz_literal
+from starmart.operators.incremental import current_rows
 from starmart.operators.keys import surrogate_keys
 
 
@@ -153,7 +154,7 @@ def customer_order_history(orders: DataFrame, dim: DataFrame, since) -> DataFram
 
 
 def current_customers(dim: DataFrame) -> DataFrame:
-    return dim.where(F.col("is_current")).select(
+    return current_rows(dim).select(
         "customer_id", "sk_customer", "effective_from", "name", "email", "customer_segment", "country"
     )
 

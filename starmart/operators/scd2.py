@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import ntz_literal
+from starmart.operators.joins import affected_current_rows
 from starmart.operators.keys import number_laid_out, range_layout, surrogate_keys
 from starmart.operators.windows import validity_intervals
 
@@ -96,7 +97,7 @@ def scd2_increment(dim: DataFrame, clean: DataFrame, spec: Scd2Spec) -> Scd2Incr
         fresh = fresh.drop(spec.from_col)
     if new_rows == 0:
         return Scd2Increment(fresh.limit(0), late, 0)
-    current = dim.where(F.col(spec.flag_col)).join(fresh.select(spec.key).distinct(), spec.key, "left_semi")
+    current = affected_current_rows(dim, fresh, spec.key, spec.flag_col)
     current = current.drop(spec.to_col, spec.flag_col)
     if spec.from_col != spec.ts:
         current = current.drop(spec.from_col)

@@ -29,7 +29,7 @@ from starmart.plans.warehouse import (
     load_clean_table,
     load_dimension,
 )
-from starmart.functions.parsing import ntz_literal
+from starmart.operators.incremental import filter_after_watermark
 from starmart.session import new_work_dir, path_exists
 from starmart.sources.tables import load_table, observed_rows
 
@@ -188,9 +188,8 @@ def _two_batch_fact(spark: SparkSession, w: Warehouse, fact: str, cutoff) -> tup
     path = f"{new_work_dir(spark, 'fact')}/{fact}"
     first = clean.where(F.col("created_at") < cut)
     _write_fact(spark, bind(first), fact, path)
-    watermark = spark.read.parquet(path).agg(F.max("created_at").alias("m")).first()["m"]
     rest = clean.where(~(F.col("created_at") < cut) | F.col("created_at").isNull())
-    past = rest.where(F.col("created_at") > ntz_literal(watermark)) if watermark is not None else rest
+    past, _ = filter_after_watermark(rest, spark.read.parquet(path), "created_at")
     past, past_obs = _observed(past, f"past_watermark_{fact}")
     inserted = _write_fact(spark, bind(past), fact, path)
     log.info("second %s load %s", fact, {"past_watermark": observed_rows(past_obs), "inserted": inserted})

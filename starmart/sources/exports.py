@@ -37,7 +37,9 @@ def write_raw_json(df: DataFrame, path: str, batch_size: int = 50_000, batch_col
 
 def read_landed_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Landed JSON read back with the records' declared schema."""
-    return spark.read.schema(schema).json(path).select(*schema.fieldNames())
+    from starmart.sources.raw import read_raw_json
+
+    return read_raw_json(spark, path, schema).select(*schema.fieldNames())
 
 
 def export_csv(df: DataFrame, path: str) -> None:

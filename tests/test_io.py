@@ -10,7 +10,7 @@ from starmart import schemas
 from starmart.plans import curated_jobs, io_jobs
 from starmart.session import list_files, new_work_dir
 from starmart.sources import exports as EX
-from starmart.sources.raw import read_records
+from starmart.sources.raw import read_raw_json, read_records
 from tests.compare import canonical
 from tests.helpers import raw_frame
 
@@ -79,3 +79,27 @@ def test_warehouse_build_is_idempotent_and_registers(spark, sf0001):
     for name in ("customers", "products", "orders", "order_items", "payments"):
         assert registered[name].row_count == first[name]
         assert registered[name].partition_count > 0
+
+
+def test_raw_json_batch_arrays_and_lines(spark, tmp_path):
+    # Made-up raw batch files: one JSON array on one line, and JSON lines.
+    (tmp_path / "a.json").write_text(
+        '[{"customer_id": 1, "email": "a@x.com", "created_at": "2024-01-01 00:00:00"},'
+        ' {"customer_id": 2, "total_orders": 5000000000, "created_at": "2024-01-01 00:00:00"}]\n'
+    )
+    (tmp_path / "b.json").write_text('{"customer_id": 3, "total_spent": 12.5}\n{"customer_id": "oops"}\n')
+    df = read_raw_json(spark, str(tmp_path), schemas.raw_schema("customer_records"))
+    rows = Counter((r.customer_id, r.total_orders) for r in df.select("customer_id", "total_orders").collect())
+    assert rows == Counter([(1, None), (2, 5000000000), (3, None), (None, None)])
+
+
+def test_gate_holds_back_rejected_files(spark):
+    from starmart.operators import quality as Q
+
+    rows = [
+        {"payment_id": 1, "order_id": 1, "payment_method": "paypal", "payment_status": "success", "order_amount": 5.0, "source_file": "good"},
+        {"payment_id": 2, "order_id": None, "payment_method": "paypal", "payment_status": "success", "order_amount": 5.0, "source_file": "bad"},
+    ]
+    raw = raw_frame(spark, "payment_records", rows)
+    kept = Q.accepted_records(raw, Q.quality_gate({"payments": raw}))
+    assert [r.source_file for r in kept.collect()] == ["good"]

@@ -132,3 +132,14 @@ def test_snapshot_and_revisions_brute_force(spark, sf001):
     got = {r.order_id: (r.versions, r.first_created_at, r.last_created_at) for r in R.order_revision_history(w.clean_orders).collect()}
     expected = {k: (len(v), min(v), max(v)) for k, v in versions.items() if len(v) > 1}
     assert got == expected
+
+
+def test_watermark_filter_defaults_for_empty_target(spark):
+    from starmart.operators.incremental import filter_after_watermark
+
+    src = spark.createDataFrame([(1, JAN1), (2, FEB1), (3, None)], "id int, created_at timestamp_ntz")
+    empty = src.limit(0)
+    kept, mark = filter_after_watermark(src, empty)
+    assert mark == dt.datetime(1900, 1, 1) and sorted(r.id for r in kept.collect()) == [1, 2]
+    kept, mark = filter_after_watermark(src, src.where("id = 1"))
+    assert mark == JAN1 and [r.id for r in kept.collect()] == [2]
