@@ -200,10 +200,14 @@ def transaction_fees(payments: DataFrame) -> DataFrame:
 def payment_attempts(payments: DataFrame) -> DataFrame:
     """Attempts of the same order with a smaller payment id, and whether this one is a retry."""
     w = Window.partitionBy("order_id").orderBy("payment_id")
-    prior = F.when(F.col("order_id").isNotNull(), (F.rank().over(w) - 1).cast("int"))
-    return payments.select("payment_id", "order_id", prior.alias("prior_attempts")).withColumn(
-        "is_retry", F.col("prior_attempts") > 0
+    known = payments.where(F.col("order_id").isNotNull()).select(
+        "payment_id", "order_id", (F.rank().over(w) - 1).cast("int").alias("prior_attempts")
     )
+    # Payments without an order skip the window, so they never gather in one task.
+    unknown = payments.where(F.col("order_id").isNull()).select(
+        "payment_id", "order_id", F.lit(None).cast("int").alias("prior_attempts")
+    )
+    return known.unionByName(unknown).withColumn("is_retry", F.col("prior_attempts") > 0)
 
 
 def fraud_rule_score(payments: DataFrame) -> DataFrame:

@@ -41,9 +41,13 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], mode: str = "overwrite") -> None:
-    """Write clustered by the partition columns, so each task writes few files per partition."""
+    """Write clustered by the partition columns, so each task writes few files per partition.
+
+    The rebalance hint lets adaptive execution split a large partition (a busy
+    month) over several tasks of the advisory size instead of one.
+    """
     (
-        df.repartition(*[F.col(c) for c in partition_cols])
+        df.hint("rebalance", *partition_cols)
         .write.mode(mode)
         .partitionBy(*partition_cols)
         .parquet(path)
