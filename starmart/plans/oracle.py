@@ -1,8 +1,10 @@
 """DuckDB SQL stating what some jobs return, over the raw tables registered as views.
 
-Each statement lives in ``sql/<job name>.sql`` beside this module.  They are
-an independent second implementation used by the tests to check the Spark
-jobs; the jobs never run them.
+Each statement lives in ``sql/<job name>.sql`` beside this module; a
+``{payment_fact}`` line stands for the shared payment-fact prefix in
+``sql/_payment_fact.sql.part``.  They are an independent second
+implementation used by the tests to check the Spark jobs; the jobs never run
+them.
 """
 
 from __future__ import annotations
@@ -13,4 +15,5 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def oracle_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    prefix = (SQL_DIR / "_payment_fact.sql.part").read_text()
+    return {p.stem: p.read_text().replace("{payment_fact}", prefix) for p in sorted(SQL_DIR.glob("*.sql"))}
