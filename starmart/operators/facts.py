@@ -15,8 +15,20 @@ ORDER_ITEM_FACT_COLUMNS = [
 ]
 
 
+# Among records of one order sharing the newest load time, the greatest of
+# these wins, so the choice is repeatable.
+ORDER_TIE_BREAK = [
+    "updated_at", "source_file", "order_status", "payment_status", "shipping_method",
+    "order_date", "fulfillment_date", "delivery_date", "total_amount", "customer_id", "order_uuid",
+]
+PAYMENT_TIE_BREAK = [
+    "updated_at", "source_file", "payment_status", "payment_date", "order_amount", "customer_id", "order_id",
+    "payment_uuid",
+]
+
+
 def latest_orders(clean_orders: DataFrame) -> DataFrame:
-    return latest_per_key(clean_orders, "order_id", "created_at")
+    return latest_per_key(clean_orders, "order_id", "created_at", ORDER_TIE_BREAK)
 
 
 def order_fact(
@@ -57,7 +69,7 @@ def order_item_fact(latest: DataFrame, dim_products: DataFrame, how: str = "inne
 
 
 def latest_payments(clean_payments: DataFrame) -> DataFrame:
-    return latest_per_key(clean_payments, "payment_id", "created_at")
+    return latest_per_key(clean_payments, "payment_id", "created_at", PAYMENT_TIE_BREAK)
 
 
 def flatten_payment_metadata(payments: DataFrame) -> DataFrame:

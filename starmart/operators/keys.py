@@ -22,12 +22,13 @@ def range_layout(
     cluster_col: str | None = None,
     partitions: int | None = None,
     distinct_on: list[str] | None = None,
+    tie_break: list[str] | None = None,
 ) -> DataFrame:
     """Range-partition on ``cluster_col`` (or the ordering), sort each partition, checkpoint.
 
-    ``distinct_on`` keeps one row per value of those columns; when they
-    include ``cluster_col`` the duplicates meet inside one partition, so this
-    needs no extra shuffle.  The checkpoint fixes the layout for every later
+    ``distinct_on`` keeps one row per value of those columns (the greatest by
+    ``tie_break`` when given); when they include ``cluster_col`` the
+    duplicates meet inside one partition, so this needs no extra shuffle.  The checkpoint fixes the layout for every later
     read, and it keeps its partitioning, so a later window or aggregate on
     ``cluster_col`` needs no shuffle either.
     """
@@ -36,7 +37,10 @@ def range_layout(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     range_cols = [cluster_col] if cluster_col else order_cols
     laid = df.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in range_cols])
-    if distinct_on:
+    if distinct_on and tie_break:
+        w = Window.partitionBy(*distinct_on).orderBy(*[F.col(c).desc_nulls_last() for c in tie_break])
+        laid = laid.withColumn("__rank", F.row_number().over(w)).where("__rank = 1").drop("__rank")
+    elif distinct_on:
         laid = laid.dropDuplicates(distinct_on)
     laid = laid.sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in order_cols])
     # The input is kept while the range bounds are sampled and the layout is

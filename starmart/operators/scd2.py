@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import ntz_literal
@@ -31,13 +31,18 @@ class Scd2Spec:
     from_col: str = "effective_from"
     to_col: str = "effective_to"
     flag_col: str = "is_current"
+    # Among rows sharing (key, time), the greatest by these columns is the version.
+    tie_break: tuple = ()
 
 
 def versions_of(clean: DataFrame, spec: Scd2Spec) -> DataFrame:
     """Clean rows that can be versions: key and time known, one row per (key, time)."""
-    return clean.where(F.col(spec.key).isNotNull() & F.col(spec.ts).isNotNull()).dropDuplicates(
-        [spec.key, spec.ts]
-    )
+    rows = clean.where(F.col(spec.key).isNotNull() & F.col(spec.ts).isNotNull())
+    ties = [c for c in spec.tie_break if c in rows.columns]
+    if not ties:
+        return rows.dropDuplicates([spec.key, spec.ts])
+    w = Window.partitionBy(spec.key, spec.ts).orderBy(*[F.col(c).desc_nulls_last() for c in ties])
+    return rows.withColumn("__rank", F.row_number().over(w)).where("__rank = 1").drop("__rank")
 
 
 def _number(df: DataFrame, spec: Scd2Spec, start: int) -> DataFrame:
@@ -56,7 +61,10 @@ def scd2_initial(clean: DataFrame, spec: Scd2Spec) -> DataFrame:
     base = base.drop(*[c for c in (spec.flag_col, spec.to_col) if c in clean.columns])
     if spec.from_col in base.columns and spec.from_col != spec.ts:
         base = base.drop(spec.from_col)
-    laid = range_layout(base, [spec.key, spec.ts], cluster_col=spec.key, distinct_on=[spec.key, spec.ts])
+    ties = [c for c in spec.tie_break if c in base.columns]
+    laid = range_layout(
+        base, [spec.key, spec.ts], cluster_col=spec.key, distinct_on=[spec.key, spec.ts], tie_break=ties or None
+    )
     if spec.surrogate_key:
         laid = number_laid_out(laid, spec.surrogate_key, 0)
     return validity_intervals(laid, spec.key, spec.ts, spec.from_col, spec.to_col, spec.flag_col)

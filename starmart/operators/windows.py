@@ -10,16 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _order(ts: str, tie_break: str | None, descending: bool) -> list[Column]:
-    cols = [F.col(ts).desc_nulls_last() if descending else F.col(ts).asc_nulls_last()]
-    if tie_break:
-        cols.append(F.col(tie_break).desc_nulls_last() if descending else F.col(tie_break).asc_nulls_last())
-    return cols
+def _order(ts: str, tie_break, descending: bool) -> list[Column]:
+    names = [ts] + ([tie_break] if isinstance(tie_break, str) else list(tie_break or []))
+    return [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_last() for c in names]
 
 
-def latest_per_key(df: DataFrame, key: str, ts: str, tie_break: str | None = None) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, ts: str, tie_break=None) -> DataFrame:
     """The newest row of each key; a NULL time loses to any real one.
 
+    ``tie_break`` (a column or a list) orders rows that share the newest
+    time, greatest first, so the choice among them is repeatable.
+
     Catalyst turns ``row_number() == 1`` into a per-partition group limit
     before the shuffle, so at most one row per key and map task is moved.
     """

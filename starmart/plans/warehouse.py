@@ -27,8 +27,17 @@ from starmart.sources.tables import load_table, observed_rows, read_table, upser
 
 log = logging.getLogger("starmart")
 
-CUSTOMER_SCD2 = Scd2Spec(key="customer_id", surrogate_key="sk_customer")
-PRODUCT_SCD2 = Scd2Spec(key="product_id", surrogate_key="sk_product")
+# Among clean rows sharing (id, created_at), the greatest by these columns becomes the version.
+CUSTOMER_TIE_BREAK = (
+    "updated_at", "source_file", "total_orders", "total_spent", "customer_segment", "email",
+    "last_name", "first_name", "address", "city", "country", "phone",
+)
+PRODUCT_TIE_BREAK = (
+    "last_updated", "source_file", "price", "cost_price", "inventory_level", "category",
+    "subcategory", "product_name", "brand", "is_active",
+)
+CUSTOMER_SCD2 = Scd2Spec(key="customer_id", surrogate_key="sk_customer", tie_break=CUSTOMER_TIE_BREAK)
+PRODUCT_SCD2 = Scd2Spec(key="product_id", surrogate_key="sk_product", tie_break=PRODUCT_TIE_BREAK)
 
 CLEAN_COLUMNS = {
     "customers": C.CLEAN_CUSTOMER_COLUMNS,
