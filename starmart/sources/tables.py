@@ -40,7 +40,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return df.select(*schema.fieldNames())
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], mode: str = "errorifexists") -> None:
     """Write clustered by the partition columns, so each task writes few files per partition.
 
     The rebalance hint lets adaptive execution split a large partition (a busy
