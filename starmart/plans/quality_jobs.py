@@ -58,5 +58,31 @@ def flag_tables(spark: SparkSession, raw_dir: str, as_of=DEFAULT_AS_OF) -> dict[
     return {"customers": customers, "products": products, "orders": orders, "payments": payments}
 
 
+def flag_tables_from(deduped: dict[str, DataFrame], as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """Flag columns computed from already deduplicated raw records, per entity."""
+    from starmart.operators import cleaning as C
+
+    customers = C.type_customers(deduped["customers"])
+    customers = customers.withColumns(C.customer_age_columns(customers, as_of)).select("inactive_customer")
+    products = C.type_products(deduped["products"])
+    products = products.withColumns(C.product_repair_columns(products))
+    products = products.withColumns(C.product_flag_columns(products, as_of)).select(
+        "low_stock_flag", "old_product_flag", "low_rating_flag", "status_inconsistency_flag", "invalid_dimensions_flag"
+    )
+    orders = C.type_orders(deduped["orders"])
+    orders = orders.withColumns(C.order_lead_time_columns(orders, as_of))
+    orders = orders.withColumns(C.order_repair_columns(orders))
+    orders = orders.withColumns(C.order_flag_columns(orders)).select(*C.order_flag_columns(orders).keys())
+    payments = C.derive_payments(C.type_payments(deduped["payments"])).select(
+        "missing_payment_date_flag", "missing_chargeback_date_flag", "long_chargeback_time_flag",
+        "negative_net_amount_flag", "status_inconsistency_flag",
+    )
+    return {"customers": customers, "products": products, "orders": orders, "payments": payments}
+
+
 def quality_summary(spark: SparkSession, raw_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return Q.quality_summary(raw_tables(spark, raw_dir), flag_tables(spark, raw_dir, as_of))
+    """Every flag and rule count; flags and rules read one deduplicated copy of each raw table."""
+    from starmart.operators.cleaning import dedup_exact
+
+    deduped = {e: dedup_exact(r) for e, r in raw_tables(spark, raw_dir).items()}
+    return Q.quality_summary(deduped, flag_tables_from(deduped, as_of))
