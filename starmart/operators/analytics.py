@@ -2,8 +2,7 @@
 
 Approximate distinct counts and quantiles use Spark's mergeable sketches
 (HyperLogLog++ and Greenwald-Khanna), built map-side and merged per group.
-Identity clusters are connected components found by iterated minimum-label
-propagation over (customer, contact) pairs, with every round checkpointed.
+Identity clusters are the connected components of customers and contacts.
 The risk model is a Spark ML pipeline trained on the executors.
 """
 
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import checkpoint_root
+from starmart.operators.components import group_components
 
 
 def approx_distinct_buyers(items: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -47,37 +46,10 @@ def contact_links(customers: DataFrame, min_phone_digits: int = 7) -> DataFrame:
     return emails.unionByName(phones).where(F.col("customer_id").isNotNull()).distinct()
 
 
-def connected_components(pairs: DataFrame, node: str, group: str, max_rounds: int = 64) -> DataFrame:
-    """Label every node with the smallest node reachable through shared groups.
-
-    Each round gives every group the minimum label of its nodes, then every
-    node the minimum label of its groups; both are aggregations with a
-    map-side combine, so a group shared by a huge number of nodes is reduced
-    in many tasks before it is merged.  Rounds stop when no label changes;
-    each round's labels are checkpointed to the shared folder.
-    """
-    checkpoint_root(pairs.sparkSession)
-    pairs = pairs.select(node, group).checkpoint(eager=True)
-    labels = pairs.groupBy(node).agg(F.min(node).alias("label"))
-    for _ in range(max_rounds):
-        group_labels = pairs.join(labels, node).groupBy(group).agg(F.min("label").alias("glabel"))
-        new = (
-            pairs.join(group_labels, group)
-            .groupBy(node)
-            .agg(F.min("glabel").alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = new.join(labels.withColumnRenamed("label", "old"), node).where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
-            break
-    return labels
-
-
 def identity_clusters(customers: DataFrame) -> DataFrame:
     """Customer ids linked by shared email or phone, transitively; clusters of two or more ids."""
     links = contact_links(customers)
-    labels = connected_components(links, "customer_id", "contact")
+    labels = group_components(links, "customer_id", "contact")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (
         labels.join(sizes.where(F.col("cluster_size") >= 2), "label")
