@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import personal_data, pieces, token_counts, token_files
+from starmart.llm import near_duplicates, personal_data, pieces, token_counts, token_files
 from starmart.session import new_work_dir
 
 TOKEN_LIMIT = 512
@@ -68,3 +68,8 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")),
                         F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share at least 85 % of their four-word shingles, directly or through others."""
+    return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), words=4, percent=85)
