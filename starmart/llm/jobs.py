@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import near_duplicates, personal_data, pieces, token_counts, token_files
+from starmart.llm import language, near_duplicates, personal_data, pieces, quality, token_counts, token_files
 from starmart.session import new_work_dir
 
 TOKEN_LIMIT = 512
@@ -23,6 +23,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _remainder(divisor: int) -> Column:
+    """What assigns a document to a fold: the checksum of its id, modulo ``divisor``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
 def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the decoded text show any change."""
     encoded = pieces.encode_pieces(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
@@ -73,3 +78,20 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share at least 85 % of their four-word shingles, directly or through others."""
     return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language with a model learned from three quarters of the documents."""
+    docs = _table(spark, folder, "documents").withColumn("held_out", _remainder(4) == 2)
+    model = language.fit_languages(docs.where(~F.col("held_out")), tokenizer_file("piece_bpe_32k.model"))
+    found = language.identify_languages(docs.select("doc_id", "held_out", "text"), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality with a model learned from two thirds of the labelled documents."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", _remainder(3) == 1)
+    labels = _table(spark, folder, "labels").select("doc_id", "quality")
+    model = quality.fit_quality(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    return quality.score_quality(docs, model).select(
+        "doc_id", "held_out", "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))

@@ -28,12 +28,19 @@ READ_IDS = 1 << 20
 
 def pack_ids(ids: np.ndarray, width: int) -> bytes:
     """The lowest ``width`` bits of each id, one after another, most significant first."""
-    bits = np.unpackbits(ids.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)
+    octets = ids.astype(">u4").view(np.uint8).reshape(-1, 4)
+    if width % 8 == 0:
+        return octets[:, 4 - width // 8:].tobytes()
+    bits = np.unpackbits(octets, axis=1)
     return np.packbits(bits[:, 32 - width:]).tobytes()
 
 
 def unpack_ids(data: bytes, width: int, count: int) -> np.ndarray:
     """The first ``count`` ids of packed bytes."""
+    if width % 8 == 0:
+        octets = np.zeros((count, 4), np.uint8)
+        octets[:, 4 - width // 8:] = np.frombuffer(data, np.uint8, count * width // 8).reshape(count, -1)
+        return octets.view(">u4").ravel().astype("<u4")
     bits = np.zeros((count, 32), np.uint8)
     bits[:, 32 - width:] = np.unpackbits(np.frombuffer(data, np.uint8), count=count * width).reshape(count, width)
     return np.packbits(bits, axis=1).view(">u4").ravel().astype("<u4")

@@ -11,7 +11,7 @@ import re
 from functools import lru_cache
 from struct import pack
 
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 CACHED_PARTS = 400_000
 LONGEST_CACHED = 64
@@ -24,6 +24,9 @@ _SIMPLE = re.compile(rf"(?:[{_LATIN}]+|[{_MARKS}]+)(?:[{_LATIN}]+|[{_MARKS}]+|\n
 _UNITS = re.compile(rf" ?[{_LATIN}]+| ?[{_MARKS}]+|\n")
 
 
+_MODEL_VARIANTS = ("unk_token", "dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+
+
 def _byte_characters() -> dict[int, str]:
     """The printable character that byte-level vocabularies use for each byte."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -31,6 +34,10 @@ def _byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + n) for n, b in enumerate(hidden)}
 
 
+def _merges(model: dict) -> list[tuple[str, str]]:
+    return [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
+
+
 class TextTokenizer:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does."""
 
@@ -43,9 +50,11 @@ class TextTokenizer:
         added = parts.get("added_tokens") or []
         self.by_parts = (
             split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
-            and parts["model"]["type"] == "BPE" and not parts["model"].get("dropout") and not parts.get("normalizer")
+            and parts["model"]["type"] == "BPE" and not parts.get("normalizer")
+            and not any(parts["model"].get(k) for k in _MODEL_VARIANTS)
             and not any(re.search(rf"\s|^[{_LATIN}{_MARKS}]+$", a["content"]) or a["lstrip"] or a["rstrip"] for a in added))
-        self.model = self.library.model
+        # The library's own cache of words costs more than it saves behind the ones here.
+        self.model = models.BPE(parts["model"]["vocab"], _merges(parts["model"]), cache_capacity=0) if self.by_parts else None
         self.characters = _byte_characters()
         self.parts: dict[str, bytes] = {}
         self.units: dict[str, bytes] = {}
@@ -59,20 +68,24 @@ class TextTokenizer:
         ids = self.library.encode(text, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)
 
+    def _word(self, shown: str) -> bytes:
+        ids = [t.id for t in self.model.tokenize(shown)]
+        return pack(f"<{len(ids)}I", *ids)
+
     def _unit(self, unit: str) -> bytes:
         ids = self.units.get(unit)
         if ids is None:
             if len(self.units) > CACHED_PARTS:
                 self.units.clear()
-            shown = unit.encode().decode("latin-1").translate(self.characters)
-            ids = [t.id for t in self.model.tokenize(shown)]
-            ids = pack(f"<{len(ids)}I", *ids)
+            ids = self._word(unit.encode().decode("latin-1").translate(self.characters))
             if len(unit) <= LONGEST_CACHED:
                 self.units[unit] = ids
         return ids
 
     def _part(self, part: str) -> bytes:
         """Ids of a part with its leading space."""
+        if part.isascii() and part.isalpha():
+            return self._word(self.characters[32] + part)
         if _SIMPLE.fullmatch(part):
             return b"".join(map(self._unit, _UNITS.findall(" " + part)))
         return self._whole(" " + part)
