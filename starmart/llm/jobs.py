@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import language, near_duplicates, personal_data, pieces, quality, token_counts, token_files
+from starmart.llm import language, near_duplicates, personal_data, pieces, quality, token_counts, token_files, warc
 from starmart.session import new_work_dir
 
 TOKEN_LIMIT = 512
@@ -95,3 +95,20 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit_quality(docs.where(~F.col("held_out")).join(labels, "doc_id"))
     return quality.score_quality(docs, model).select(
         "doc_id", "held_out", "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all web pages, storing repeated payloads once, and list the records read back."""
+    out = new_work_dir(spark, "archive")
+    warc.register_warc(spark)
+    warc.page_records(_table(spark, folder, "pages")).write.format("warc").mode("append").save(out)
+    read = warc.warc_reader(spark).load(out)
+
+    def page(column: str) -> Column:
+        return F.regexp_extract(column, "([0-9-]+)>$", 1).cast("bigint")
+
+    stored = F.sha2("payload", 256)
+    return read.select(
+        page("record_id").alias("page_id"), "payload_bytes",
+        F.coalesce(stored, F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type", page("refers_to").alias("refers_to"))
