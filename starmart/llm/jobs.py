@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import language, near_duplicates, personal_data, pieces, quality, token_counts, token_files, warc
+from starmart.llm import language, near_duplicates, neighbours, personal_data, pieces, quality, token_counts, token_files, warc
 from starmart.session import new_work_dir
 
 TOKEN_LIMIT = 512
@@ -112,3 +112,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         page("record_id").alias("page_id"), "payload_bytes",
         F.coalesce(stored, F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
         "record_type", page("refers_to").alias("refers_to"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the ten nearest other vectors of every hundredth embedding."""
+    return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
