@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import language, near_duplicates, neighbours, personal_data, pieces, quality, token_counts, token_files, warc
+from starmart.llm import decontamination, language, near_duplicates, neighbours, personal_data, pieces, quality, token_counts, token_files, warc
 from starmart.session import new_work_dir
 
 TOKEN_LIMIT = 512
@@ -97,6 +97,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "held_out", "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """List the benchmark items that occur in documents, as they are or reworded."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all web pages, storing repeated payloads once, and list the records read back."""
     out = new_work_dir(spark, "archive")
