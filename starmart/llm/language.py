@@ -46,39 +46,82 @@ def piece_vocabulary(model: bytes) -> list[str]:
     return sorted(p for p in pieces if len(p) <= LONGEST_PIECE and re.fullmatch(rf"{SPACE}?[^\W\d_]+|{SPACE}", p))
 
 
+def _letters(words: list[str]) -> np.ndarray:
+    """Code points of words of equal length, one row for each."""
+    return np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(len(words), -1).astype(np.uint64)
+
+
+class PieceTable:
+    """Finds many pieces at once by a hash of their letters, in two tables: the second takes clashes."""
+
+    SLOTS = 20
+    FACTORS = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
+
+    def __init__(self, pieces: list[str]):
+        self.size = len(pieces)
+        self.hashes = np.zeros(self.size + 1, np.uint64)
+        for i, piece in enumerate(pieces):
+            run = np.zeros(1, np.uint64)
+            for letter in _letters([piece])[0]:
+                run = self.extend(run, letter)
+            self.hashes[i] = run[0]
+        self.tables = np.full((2, 1 << self.SLOTS), self.size, np.int32)
+        first = self._slots(self.hashes[:-1], 0)
+        self.tables[0, first] = np.arange(self.size)
+        clashed = np.flatnonzero(self.tables[0, first] != np.arange(self.size))
+        self.tables[1, self._slots(self.hashes[clashed], 1)] = clashed
+
+    @staticmethod
+    def extend(run: np.ndarray, letter: np.ndarray) -> np.ndarray:
+        """Hash of a run of letters and the letter after it."""
+        return (run + letter + np.uint64(1)) * np.uint64(0xFF51AFD7ED558CCD)
+
+    def _slots(self, hashes: np.ndarray, table: int) -> np.ndarray:
+        return (hashes * self.FACTORS[table]) >> np.uint64(64 - self.SLOTS)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Number of the piece with each hash, or the number of pieces if there is none."""
+        found = self.tables[0][self._slots(hashes, 0)]
+        missed = np.flatnonzero(self.hashes[found] != hashes)
+        again = self.tables[1][self._slots(hashes[missed], 1)]
+        found[missed] = np.where(self.hashes[again] == hashes[missed], again, self.size)
+        return found
+
+
 @dataclass
 class PieceUnigrams:
     """Piece probabilities of each language; the last two rows are an unknown letter and no piece."""
 
-    pieces: dict[str, int]
+    pieces: PieceTable
     languages: list[str]
     chances: np.ndarray
     known: dict[str, int] = field(default_factory=dict)
-    scores: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
+    scores: np.ndarray | None = None
 
     def __getstate__(self) -> dict:
-        return {"pieces": self.pieces, "languages": self.languages, "chances": self.chances, "known": {}, "scores": np.zeros((0, 0))}
+        return self.__dict__ | {"known": {}, "scores": None}
 
     def lattices(self, words: Iterable[str]) -> Iterator[tuple[list[str], np.ndarray]]:
         """Words of equal length, with the piece at each [word, start, length - 1]."""
         by_length: dict[int, list[str]] = {}
         for word in words:
             by_length.setdefault(len(word), []).append(word)
-        letter, none, get = len(self.pieces), len(self.pieces) + 1, self.pieces.get
+        letter, none = self.pieces.size, self.pieces.size + 1
         for length, group in by_length.items():
-            spans = [(i, i + n) for i in range(length + 1) for n in range(1, LONGEST_PIECE + 1)]
-            marked = [SPACE + w for w in group]
-            found = np.array([[get(w[i:j], none) if j <= length + 1 else none for i, j in spans] for w in marked])
-            found = found.reshape(len(group), length + 1, LONGEST_PIECE)
-            single = found[:, :, 0]
-            single[single == none] = letter
+            letters = _letters([SPACE + w for w in group])
+            found = np.full((len(group), length + 1, LONGEST_PIECE), none, np.int32)
+            run = np.zeros_like(letters)
+            for n in range(min(length + 1, LONGEST_PIECE)):
+                run = PieceTable.extend(run[:, :length + 1 - n], letters[:, n:])
+                met = self.pieces.find(run.ravel()).reshape(run.shape)
+                found[:, :length + 1 - n, n] = np.where(met == letter, none, met) if n else met
             yield group, found
 
     @staticmethod
     def forward(arcs: np.ndarray) -> np.ndarray:
         """Probability of all cuts up to each position, from arcs [word, start, length - 1, ...]."""
         count, length = arcs.shape[:2]
-        reached = np.zeros((count, length + 1, *arcs.shape[3:]))
+        reached = np.zeros((count, length + 1, *arcs.shape[3:]), arcs.dtype)
         reached[:, 0] = 1
         for end in range(1, length + 1):
             for size in range(1, min(end, LONGEST_PIECE) + 1):
@@ -88,13 +131,13 @@ class PieceUnigrams:
     def word_rows(self, words: set[str]) -> None:
         """Make sure that the log-probabilities of these words are in the cache."""
         new = words - self.known.keys()
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, self.scores, new = {}, np.zeros((0, 0)), words
-        made = [self.scores] if len(self.scores) else []
+        if self.scores is None or len(self.known) + len(new) > len(self.scores):
+            new = words
+            self.known, self.scores = {}, np.zeros((max(CACHED_WORDS, 2 * len(new)), len(self.languages)))
         for group, found in self.lattices(new):
-            self.known.update(zip(group, range(len(self.known), len(self.known) + len(group)), strict=True))
-            made.append(np.log(self.forward(self.chances[found])[:, -1]))
-        self.scores = np.concatenate(made) if made else self.scores
+            at = len(self.known)
+            self.known.update(zip(group, range(at, at + len(group)), strict=True))
+            self.scores[at:at + len(group)] = np.log(self.forward(self.chances[found])[:, -1])
 
     def predict(self, texts: list[str | None]) -> Iterator[tuple[str, float]]:
         """The likeliest language of each text and its probability, all being as likely beforehand."""
@@ -112,7 +155,7 @@ class PieceUnigrams:
 def _learn(vocabulary: list[str], counts: dict[str, Counter]) -> PieceUnigrams:
     languages = sorted(counts)
     size = len(vocabulary) + 2
-    model = PieceUnigrams({p: i for i, p in enumerate(vocabulary)}, languages, np.zeros((size, len(languages))))
+    model = PieceUnigrams(PieceTable(vocabulary), languages, np.zeros((size, len(languages))))
     for column, language in enumerate(languages):
         lattices = [(np.array([counts[language][w] for w in group], float), found) for group, found in model.lattices(counts[language])]
         chances = np.full(size, 1 / size)

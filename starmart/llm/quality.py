@@ -61,24 +61,25 @@ class QualityModel:
     weights: np.ndarray
     bias: float
     known: dict[str, int] = field(default_factory=dict)
-    sums: np.ndarray = field(default_factory=lambda: np.zeros((0, 2)))
+    sums: np.ndarray | None = None
 
     def __getstate__(self) -> dict:
-        return {"weights": self.weights, "bias": self.bias, "known": {}, "sums": np.zeros((0, 2))}
+        return self.__dict__ | {"known": {}, "sums": None}
 
     def scores(self, texts: list[str | None]) -> list[float]:
         """Probability of class 1 for each text."""
         split = [(t or "").split() for t in texts]
         words = {w for s in split for w in s}
         new = words - self.known.keys()
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, self.sums, new = {}, np.zeros((0, 2)), words
+        if self.sums is None or len(self.known) + len(new) > len(self.sums):
+            new = words
+            self.known, self.sums = {}, np.zeros((max(CACHED_WORDS, 2 * len(new)), 2))
         if new:
-            listed = list(new)
+            listed, at = list(new), len(self.known)
             features, owner = word_features(listed)
-            self.known.update(zip(listed, range(len(self.known), len(self.known) + len(listed)), strict=True))
-            added = np.stack([np.bincount(owner, self.weights[features], len(listed)), np.bincount(owner, minlength=len(listed))], 1)
-            self.sums = np.concatenate([self.sums, added])
+            self.known.update(zip(listed, range(at, at + len(listed)), strict=True))
+            self.sums[at:at + len(listed), 0] = np.bincount(owner, self.weights[features], len(listed))
+            self.sums[at:at + len(listed), 1] = np.bincount(owner, minlength=len(listed))
         odds = []
         for s in split:
             total, count = self.sums[list(map(self.known.__getitem__, s))].sum(0) if s else (0.0, 1.0)
