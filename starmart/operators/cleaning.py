@@ -462,6 +462,7 @@ def type_payments(raw: DataFrame) -> DataFrame:
         "payment_timestamp": parse_time_of_day("payment_date", "payment_time"),
         "currency_code": clean_upper("currency_code"),
         "payment_reference": clean_upper("payment_reference"),
+        "__raw_net": F.col("net_amount").try_cast("double"),
     }
     for c in ("payment_method", "payment_status", "payment_gateway", "customer_segment", "chargeback_reason"):
         cols[c] = clean_lower(c)
@@ -505,7 +506,7 @@ def payment_repair_columns(df: DataFrame) -> dict[str, Column]:
 
 
 def payment_flag_columns(df: DataFrame) -> dict[str, Column]:
-    """Quality flags; ``__raw_net`` must hold the net amount before repair."""
+    """Quality flags; ``__raw_net`` must hold the net amount as it arrived, before rounding and repair."""
     charged = F.col("chargeback_amount") > 0
     return {
         "missing_payment_date_flag": F.col("payment_date").isNull(),
@@ -521,7 +522,6 @@ def derive_payments(typed: DataFrame) -> DataFrame:
     out = typed.withColumns(payment_timing_columns(typed))
     out = out.withColumns(payment_status_columns(out))
     out = out.withColumn("fraud_risk_level", fraud_risk_column(F.col("fraud_score")))
-    out = out.withColumn("__raw_net", F.col("net_amount"))
     out = out.withColumns(payment_repair_columns(out))
     return out.withColumns(payment_flag_columns(out)).drop("__raw_net")
 

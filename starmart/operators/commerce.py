@@ -102,7 +102,7 @@ def nest_order_items(lines: DataFrame, current_products: DataFrame) -> DataFrame
     )
     item = F.struct(
         *[
-            (total if name == "line_total" else F.col(name)).cast(dtype).alias(name)
+            (total if name == "line_total" else F.col(name)).try_cast(dtype).alias(name)
             for name, dtype in NESTED_LINE_FIELDS
         ]
     )

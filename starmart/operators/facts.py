@@ -18,8 +18,8 @@ ORDER_ITEM_FACT_COLUMNS = [
 # Among records of one order sharing the newest load time, the greatest of
 # these wins, so the choice is repeatable.
 ORDER_TIE_BREAK = [
-    "updated_at", "source_file", "order_status", "payment_status", "shipping_method",
-    "order_date", "fulfillment_date", "delivery_date", "total_amount", "customer_id", "order_uuid",
+    "order_uuid", "order_status", "total_amount", "customer_id", "order_date",
+    "updated_at", "source_file", "payment_status", "shipping_method", "fulfillment_date", "delivery_date",
 ]
 PAYMENT_TIE_BREAK = [
     "updated_at", "source_file", "payment_status", "payment_date", "order_amount", "customer_id", "order_id",

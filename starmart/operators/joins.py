@@ -42,11 +42,13 @@ def point_in_time_join(
     to_col: str = "effective_to",
     hot_keys: DataFrame | None = None,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add the surrogate key ``sk`` of the version valid at ``fact[ts]``.
 
     ``how="inner"`` leaves out facts with no valid version; ``"left"`` keeps
-    them with a NULL key.  Only the surrogate key is added to the fact.
+    them with a NULL key.  Only the surrogate key and the columns named in
+    ``carry`` are added to the fact.
     ``hot_keys`` (see ``hot_keys_of``) lists keys whose facts are spread over
     ``salt_buckets`` tasks.
     """
@@ -55,6 +57,7 @@ def point_in_time_join(
         F.col(from_col).alias("__dfrom"),
         F.col(to_col).alias("__dto"),
         F.col(sk).alias(sk),
+        *carry,
     )
     fact_key = F.col(key)
     fact_ts = F.col(ts)
@@ -88,11 +91,3 @@ def point_in_time_join(
 def affected_current_rows(dim: DataFrame, changes: DataFrame, key: str, flag_col: str = "is_current") -> DataFrame:
     """Current versions of the keys that have new versions (a semi join)."""
     return dim.where(F.col(flag_col)).join(changes.select(key).distinct(), key, "left_semi")
-
-
-def star_join(fact: DataFrame, *dims: tuple[DataFrame, str]) -> DataFrame:
-    """Inner equi-joins of a fact with dimensions on their keys; Spark chooses the strategy."""
-    out = fact
-    for dim, k in dims:
-        out = out.join(dim, k, "inner")
-    return out

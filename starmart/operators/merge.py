@@ -29,8 +29,3 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataF
     s = source.select(*keys).distinct()
     kept = target.join(s, _key_match(target, s, keys), "left_anti")
     return kept.unionByName(source, allowMissingColumns=True)
-
-
-def union_by_name(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Bag union by column name; columns missing on one side are NULL."""
-    return current.unionByName(changes, allowMissingColumns=True)

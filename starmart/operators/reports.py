@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from starmart.config import EMPTY_WATERMARK
 from starmart.functions.parsing import ntz_literal
+from starmart.operators.facts import ORDER_TIE_BREAK, explode_order_items
 from starmart.operators.incremental import current_rows
+from starmart.operators.joins import point_in_time_join
 from starmart.operators.keys import surrogate_keys
 
 
@@ -26,21 +28,19 @@ def _pct(part: Column, whole: Column) -> Column:
     return F.round(F.try_divide(part.cast("decimal(20,0)") * F.lit(100), whole), 2).cast("decimal(5,2)")
 
 
-def category_sales(items: DataFrame, dim_products: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+def category_sales(orders: DataFrame, dim_products: DataFrame, hot_keys: DataFrame | None = None) -> DataFrame:
     """Lines, distinct orders, quantity and revenue per product category and subcategory.
 
-    Lines join their exact product version on the surrogate key, so a line
-    is counted once however many versions its product has.  Lines of orders
-    missing from ``orders`` are left out; pass ``None`` when ``items`` holds
-    only lines of fact orders already.
+    ``orders`` holds the fact orders with their nested lines.  A line takes the
+    category of the product version valid at the order's load time, so it is
+    counted once however many versions its product has.
     """
-    versions = dim_products.select("sk_product", "category", "subcategory")
-    lines = items.select("order_id", "sk_product", "quantity", "line_total")
-    if orders is not None:
-        lines = lines.join(orders.select("order_id"), "order_id", "left_semi")
+    lines = explode_order_items(orders).select("order_id", "product_id", "created_at", "quantity", "line_total")
+    bound = point_in_time_join(
+        lines, dim_products, "product_id", "created_at", "sk_product", hot_keys=hot_keys, carry=("category", "subcategory")
+    )
     return (
-        lines.join(versions, "sk_product")
-        .groupBy("category", "subcategory")
+        bound.groupBy("category", "subcategory")
         .agg(
             F.count(F.lit(1)).alias("order_count"),
             F.count_distinct("order_id").alias("distinct_orders"),
@@ -204,9 +204,9 @@ def product_price_history(dim: DataFrame) -> DataFrame:
     changes = steps.where(
         F.col("old_price").isNotNull() & F.col("new_price").isNotNull() & (F.col("old_price") != F.col("new_price"))
     )
-    pct = F.round(F.try_divide((F.col("new_price") - F.col("old_price")) * F.lit(100), F.col("old_price")), 2)
+    pct = F.round(F.try_divide((F.col("new_price") - F.col("old_price")) * F.lit(100), F.col("old_price")), 2)  # NULL beyond the type
     return changes.select(
-        "product_id", "sk_product", "effective_from", "old_price", "new_price", pct.cast("decimal(12,2)").alias("change_pct")
+        "product_id", "sk_product", "effective_from", "old_price", "new_price", pct.try_cast("decimal(12,2)").alias("change_pct")
     )
 
 
@@ -441,13 +441,16 @@ def order_revision_history(clean_orders: DataFrame) -> DataFrame:
 
     One aggregation per order id with ``min_by``/``max_by``; no window and no
     self-join, so an order's versions never need to meet in one sorted group.
+    Of records sharing the last load time the one that the order fact takes
+    counts, of those sharing the first load time the one it would take last.
     """
+    order = F.struct("created_at", *ORDER_TIE_BREAK)
     rows = clean_orders.where(F.col("order_id").isNotNull() & F.col("created_at").isNotNull())
     per_order = rows.groupBy("order_id").agg(
         F.count_distinct("created_at").alias("versions"),
         F.min("created_at").alias("first_created_at"),
         F.max("created_at").alias("last_created_at"),
-        F.min_by("order_status", "created_at").alias("first_status"),
-        F.max_by("order_status", "created_at").alias("last_status"),
+        F.min_by("order_status", order).alias("first_status"),
+        F.max_by("order_status", order).alias("last_status"),
     )
     return per_order.where(F.col("versions") > 1)

@@ -19,6 +19,11 @@ from starmart.functions.parsing import ntz_literal
 from starmart.operators.joins import affected_current_rows
 from starmart.operators.keys import number_laid_out, range_layout, surrogate_keys
 from starmart.operators.windows import validity_intervals
+from starmart.session import checkpoint_root
+
+
+# New versions that one task sorts and numbers in an incremental load.
+ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -45,10 +50,11 @@ def versions_of(clean: DataFrame, spec: Scd2Spec) -> DataFrame:
     return rows.withColumn("__rank", F.row_number().over(w)).where("__rank = 1").drop("__rank")
 
 
-def _number(df: DataFrame, spec: Scd2Spec, start: int) -> DataFrame:
-    if not spec.surrogate_key:
-        return df
-    return surrogate_keys(df, [spec.key, spec.from_col], spec.surrogate_key, start=start, cluster_col=spec.key)
+def _number(df: DataFrame, spec: Scd2Spec, start: int, tasks: int) -> DataFrame:
+    order = [spec.key, spec.from_col]
+    if tasks == 1:
+        return df.withColumn(spec.surrogate_key, (F.row_number().over(Window.orderBy(*order)) + start).cast("bigint"))
+    return surrogate_keys(df, order, spec.surrogate_key, start=start, partitions=tasks, cluster_col=spec.key)
 
 
 def scd2_initial(clean: DataFrame, spec: Scd2Spec) -> DataFrame:
@@ -80,13 +86,14 @@ class Scd2Increment:
 
 
 def scd2_increment(dim: DataFrame, clean: DataFrame, spec: Scd2Spec) -> Scd2Increment:
-    """Rows to upsert into ``dim`` for the clean rows in ``clean``.
+    """Rows to upsert into ``dim`` for the clean rows in ``clean``, which are read once.
 
     Only rows strictly after the dimension's greatest ``from_col`` load; the
     others are counted as late and dropped.  The changes are the re-closed
     current versions of the affected keys plus the new versions, each with its
     final interval, flag and surrogate key.
     """
+    checkpoint_root(clean.sparkSession)
     stats = dim.agg(
         F.max(spec.from_col).alias("mark"),
         F.max(spec.surrogate_key).alias("top") if spec.surrogate_key else F.lit(None).alias("top"),
@@ -95,9 +102,11 @@ def scd2_increment(dim: DataFrame, clean: DataFrame, spec: Scd2Spec) -> Scd2Incr
     candidates = versions_of(clean, spec)
     if watermark is not None:
         is_fresh = F.col(spec.ts) > ntz_literal(watermark)
+        candidates = candidates.checkpoint()
         counts = candidates.agg(F.count_if(is_fresh).alias("fresh"), F.count_if(~is_fresh).alias("late")).first()
         fresh, late, new_rows = candidates.where(is_fresh), counts["late"], counts["fresh"]
     else:
+        candidates = candidates.checkpoint()
         fresh, late = candidates, 0
         new_rows = candidates.count()
     fresh = fresh.drop(*[c for c in (spec.flag_col, spec.to_col) if c in fresh.columns])
@@ -114,6 +123,7 @@ def scd2_increment(dim: DataFrame, clean: DataFrame, spec: Scd2Spec) -> Scd2Incr
     )
     if spec.surrogate_key:
         old = chained.where(F.col(spec.surrogate_key).isNotNull())
-        new = _number(chained.where(F.col(spec.surrogate_key).isNull()).drop(spec.surrogate_key), spec, int(top))
+        tasks = 1 + new_rows // ROWS_PER_TASK
+        new = _number(chained.where(F.col(spec.surrogate_key).isNull()).drop(spec.surrogate_key), spec, int(top), tasks)
         chained = old.unionByName(new)
     return Scd2Increment(chained, late, new_rows)

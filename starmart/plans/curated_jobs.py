@@ -11,6 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.config import DEFAULT_AS_OF, DEFAULT_CUTOFF
 from starmart.operators import facts as FA
@@ -24,14 +25,16 @@ from starmart.plans.warehouse import (
     PRODUCT_SCD2,
     RAW_TABLE,
     Warehouse,
+    clean_schema,
+    curated_schema,
     cutoff_ts,
     dimension_report,
     load_clean_table,
     load_dimension,
 )
 from starmart.operators.incremental import filter_after_watermark
-from starmart.session import new_work_dir, path_exists
-from starmart.sources.tables import load_table, observed_rows
+from starmart.session import new_work_dir
+from starmart.sources.tables import check_paths, load_table, observed_rows, read_table
 
 log = logging.getLogger("starmart")
 
@@ -47,16 +50,9 @@ FACT_PARTITIONS = {
 }
 
 
-def _stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """A written table read back in the column order and types of ``like``."""
-    stored = spark.read.parquet(path)
-    current = {f.name: f.dataType.simpleString() for f in stored.schema.fields}
-    return stored.select(
-        *[
-            F.col(f.name) if current.get(f.name) == f.dataType.simpleString() else F.col(f.name).cast(f.dataType).alias(f.name)
-            for f in like.schema.fields
-        ]
-    )
+def _stored(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A written dimension or fact in its declared columns."""
+    return read_table(spark, path, curated_schema(table))
 
 
 def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
@@ -72,7 +68,7 @@ def dim_customers(spark: SparkSession, raw_dir: str, as_of=DEFAULT_AS_OF, path:
     w = Warehouse(spark, raw_dir, as_of)
     path = path or f"{new_work_dir(spark, 'dim')}/customers"
     load_dimension(spark, w.clean_customers, path, CUSTOMER_SCD2, DIM_CUSTOMER_COLUMNS)
-    stored = _stored(spark, path, w.dim_customers)
+    stored = _stored(spark, path, "customers")
     log.info("customers dimension %s", dimension_report(stored).first().asDict())
     return stored
 
@@ -81,7 +77,7 @@ def dim_products(spark: SparkSession, raw_dir: str, as_of=DEFAULT_AS_OF, path: s
     w = Warehouse(spark, raw_dir, as_of)
     path = path or f"{new_work_dir(spark, 'dim')}/products"
     load_dimension(spark, w.clean_products, path, PRODUCT_SCD2, DIM_PRODUCT_COLUMNS)
-    stored = _stored(spark, path, w.dim_products)
+    stored = _stored(spark, path, "products")
     log.info("products dimension %s", dimension_report(stored).first().asDict())
     return stored
 
@@ -97,22 +93,35 @@ def scd2_incremental(spark: SparkSession, raw_dir: str, cutoff=DEFAULT_CUTOFF, a
     load_dimension(spark, first, path, CUSTOMER_SCD2, DIM_CUSTOMER_COLUMNS)
     report = load_dimension(spark, second, path, CUSTOMER_SCD2, DIM_CUSTOMER_COLUMNS)
     log.info("second customer load: %s", report)
-    stored = spark.read.parquet(path)
-    return stored.select(
-        F.col("customer_id").cast("int"),
-        F.col("sk_customer").cast("bigint"),
-        F.col("effective_from").cast("timestamp_ntz"),
-        F.col("effective_to").cast("timestamp_ntz"),
-        F.col("is_current").cast("boolean"),
+    return _stored(spark, path, "customers").select(
+        "customer_id", "sk_customer", "effective_from", "effective_to", "is_current"
     )
 
 
+CUSTOM_SCD2 = Scd2Spec(
+    key="product_id", from_col="valid_from", to_col="valid_to", flag_col="is_current", tie_break=PRODUCT_SCD2.tie_break
+)
+CUSTOM_COLUMNS = ["product_id", "product_uuid", "price", "category", "valid_from", "valid_to", "is_current"]
+
+
 def scd2_custom_columns(spark: SparkSession, raw_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Product history with caller-named validity columns and no surrogate key."""
-    spec = Scd2Spec(key="product_id", from_col="valid_from", to_col="valid_to", flag_col="is_current")
-    w = Warehouse(spark, raw_dir, as_of)
-    dim = scd2_initial(w.clean_products, spec)
-    return dim.select("product_id", "product_uuid", "price", "category", "valid_from", "valid_to", "is_current")
+    return scd2_initial(Warehouse(spark, raw_dir, as_of).clean_products, CUSTOM_SCD2).select(*CUSTOM_COLUMNS)
+
+
+def scd2_custom_columns_incremental(
+    spark: SparkSession, raw_dir: str, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF, path: str | None = None
+) -> DataFrame:
+    """The same history loaded in two batches split at ``cutoff``, the second past the watermark."""
+    path = path or f"{new_work_dir(spark, 'dim')}/product_history"
+    check_paths(raw_dir, path)
+    clean = Warehouse(spark, raw_dir, as_of).clean_products
+    columns = [*CUSTOM_COLUMNS, "created_at", "creation_year", "creation_month"]
+    types = {f.name: f.dataType.simpleString() for f in curated_schema("products").fields}
+    schema = T.StructType.fromDDL(", ".join(f"{c} {types.get(c, 'timestamp_ntz')}" for c in columns))
+    load_dimension(spark, clean.where(F.col("created_at") < cutoff_ts(cutoff)), path, CUSTOM_SCD2, columns, schema)
+    load_dimension(spark, clean, path, CUSTOM_SCD2, columns, schema)
+    return read_table(spark, path, schema).select(*CUSTOM_COLUMNS)
 
 
 # ---------------------------------------------------------------- facts
@@ -129,7 +138,7 @@ def fact_orders(spark: SparkSession, raw_dir: str, as_of=DEFAULT_AS_OF, path: st
     clean, clean_obs = _observed(w.clean_orders, "clean_orders")
     latest, latest_obs = _observed(FA.latest_orders(clean), "latest_orders")
     hot = w.hot_keys("order_records", "customer_id")
-    fact = FA.order_fact(latest, w.dim_customers, hot_keys=hot).select(*FACT_ORDER_COLUMNS)
+    fact = FA.order_fact(latest, w.customer_versions, hot_keys=hot).select(*FACT_ORDER_COLUMNS)
     path = path or f"{new_work_dir(spark, 'fact')}/orders"
     written = _write_fact(spark, fact, "orders", path)
     counts = {
@@ -139,7 +148,7 @@ def fact_orders(spark: SparkSession, raw_dir: str, as_of=DEFAULT_AS_OF, path: st
     }
     counts["orphans"] = counts["latest"] - written
     log.info("order fact load %s", counts)
-    return _stored(spark, path, fact)
+    return _stored(spark, path, "orders")
 
 
 def fact_order_items(spark: SparkSession, raw_dir: str, as_of=DEFAULT_AS_OF, path: str | None = None) -> DataFrame:
@@ -148,13 +157,13 @@ def fact_order_items(spark: SparkSession, raw_dir: str, as_of=DEFAULT_AS_OF, pat
     hot = w.hot_keys("order_records", "product_id", nested="order_items")
     from starmart.operators.joins import point_in_time_join
 
-    fact = point_in_time_join(lines, w.dim_products, "product_id", "created_at", "sk_product", hot_keys=hot).select(
+    fact = point_in_time_join(lines, w.product_versions, "product_id", "created_at", "sk_product", hot_keys=hot).select(
         *FA.ORDER_ITEM_FACT_COLUMNS
     )
     path = path or f"{new_work_dir(spark, 'fact')}/order_items"
     written = _write_fact(spark, fact, "order_items", path)
     log.info("order line fact load %s", {"exploded": observed_rows(lines_obs), "joined": written})
-    return _stored(spark, path, fact)
+    return _stored(spark, path, "order_items")
 
 
 def fact_payments(spark: SparkSession, raw_dir: str, as_of=DEFAULT_AS_OF, path: str | None = None) -> DataFrame:
@@ -162,13 +171,13 @@ def fact_payments(spark: SparkSession, raw_dir: str, as_of=DEFAULT_AS_OF, path:
     fact = w.fact_payments
     path = path or f"{new_work_dir(spark, 'fact')}/payments"
     written = _write_fact(spark, fact, "payments", path)
-    stored = _stored(spark, path, fact)
+    stored = _stored(spark, path, "payments")
     coverage = stored.agg(F.count(F.lit(1)).alias("total"), F.count("sk_customer").alias("with_key")).first()
     log.info("payment fact load %s", {"written": written, **coverage.asDict()})
     return stored
 
 
-def _two_batch_fact(spark: SparkSession, w: Warehouse, fact: str, cutoff) -> tuple[str, DataFrame]:
+def _two_batch_fact(spark: SparkSession, w: Warehouse, fact: str, cutoff) -> DataFrame:
     cut = cutoff_ts(cutoff)
     if fact == "payments":
         clean = w.clean_payments
@@ -178,42 +187,39 @@ def _two_batch_fact(spark: SparkSession, w: Warehouse, fact: str, cutoff) -> tup
     def bind(rows: DataFrame) -> DataFrame:
         if fact == "orders":
             hot = w.hot_keys("order_records", "customer_id")
-            return FA.order_fact(FA.latest_orders(rows), w.dim_customers, hot_keys=hot).select(*FACT_ORDER_COLUMNS)
+            return FA.order_fact(FA.latest_orders(rows), w.customer_versions, hot_keys=hot).select(*FACT_ORDER_COLUMNS)
         if fact == "order_items":
             hot = w.hot_keys("order_records", "product_id", nested="order_items")
-            return FA.order_item_fact(FA.latest_orders(rows), w.dim_products, hot_keys=hot)
+            return FA.order_item_fact(FA.latest_orders(rows), w.product_versions, hot_keys=hot)
         hot = w.hot_keys("payment_records", "customer_id")
-        return FA.payment_fact(FA.latest_payments(rows), w.dim_customers, hot_keys=hot).select(*FACT_PAYMENT_COLUMNS)
+        return FA.payment_fact(FA.latest_payments(rows), w.customer_versions, hot_keys=hot).select(*FACT_PAYMENT_COLUMNS)
 
     path = f"{new_work_dir(spark, 'fact')}/{fact}"
     first = clean.where(F.col("created_at") < cut)
     _write_fact(spark, bind(first), fact, path)
     rest = clean.where(~(F.col("created_at") < cut) | F.col("created_at").isNull())
-    past, _ = filter_after_watermark(rest, spark.read.parquet(path), "created_at")
+    past, _ = filter_after_watermark(rest, _stored(spark, path, fact), "created_at")
     past, past_obs = _observed(past, f"past_watermark_{fact}")
     inserted = _write_fact(spark, bind(past), fact, path)
     log.info("second %s load %s", fact, {"past_watermark": observed_rows(past_obs), "inserted": inserted})
-    return path, bind(first)
+    return _stored(spark, path, fact)
 
 
 def fact_incremental(spark: SparkSession, raw_dir: str, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF) -> DataFrame:
     w = Warehouse(spark, raw_dir, as_of)
-    path, like = _two_batch_fact(spark, w, "orders", cutoff)
-    return _stored(spark, path, like)
+    return _two_batch_fact(spark, w, "orders", cutoff)
 
 
 def fact_order_items_incremental(spark: SparkSession, raw_dir: str, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF) -> DataFrame:
     w = Warehouse(spark, raw_dir, as_of)
-    path, like = _two_batch_fact(spark, w, "order_items", cutoff)
-    return _stored(spark, path, like).select(
+    return _two_batch_fact(spark, w, "order_items", cutoff).select(
         "order_id", "created_at", "line_number", "product_id", "sk_product", "quantity", "line_total"
     )
 
 
 def fact_payments_incremental(spark: SparkSession, raw_dir: str, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF) -> DataFrame:
     w = Warehouse(spark, raw_dir, as_of)
-    path, like = _two_batch_fact(spark, w, "payments", cutoff)
-    return _stored(spark, path, like).select(
+    return _two_batch_fact(spark, w, "payments", cutoff).select(
         "payment_id", "created_at", "customer_id", "sk_customer", "payment_status", "order_amount"
     )
 
@@ -236,6 +242,7 @@ def build_warehouse_tables(
     from starmart.plans.quality_jobs import quality_summary
     from starmart.sources.raw import read_records
 
+    check_paths(raw_dir, warehouse_dir)
     w = Warehouse(spark, raw_dir, as_of, run_time)
     paths = {}
     for entity in CLEAN_TABLES:
@@ -244,9 +251,6 @@ def build_warehouse_tables(
         paths[f"{entity}_clean"] = path
     summary = quality_summary(spark, raw_dir, as_of)
     log.info("quality summary: %s", [r.asDict() for r in summary.where("kind = 'error'").collect()])
-    from starmart.plans.warehouse import clean_schema
-    from starmart.sources.tables import read_table
-
     stored_clean = {e: read_table(spark, paths[f"{e}_clean"], clean_schema(e)) for e in CLEAN_TABLES}
     dims = {
         "customers": (stored_clean["customers"], CUSTOMER_SCD2, DIM_CUSTOMER_COLUMNS),
@@ -256,8 +260,8 @@ def build_warehouse_tables(
         path = f"{warehouse_dir}/curated/{name}"
         load_dimension(spark, clean, path, spec, columns)
         paths[name] = path
-    dim_c = spark.read.parquet(paths["customers"])
-    dim_p = spark.read.parquet(paths["products"])
+    dim_c = _stored(spark, paths["customers"], "customers")
+    dim_p = _stored(spark, paths["products"], "products")
     latest_o = FA.latest_orders(stored_clean["orders"])
     latest_p = FA.latest_payments(stored_clean["payments"])
     facts = {
@@ -284,9 +288,14 @@ WAREHOUSE_TABLE_ORDER = [
 ]
 
 
+def _any_stored(spark: SparkSession, name: str, path: str) -> DataFrame:
+    clean = name.removesuffix("_clean")
+    return read_table(spark, path, clean_schema(clean) if clean != name else curated_schema(name))
+
+
 def warehouse_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Row count of every stored table, one row per table."""
-    rows = [(name, spark.read.parquet(paths[name]).count()) for name in WAREHOUSE_TABLE_ORDER]
+    rows = [(name, _any_stored(spark, name, path).count()) for name, path in ((n, paths[n]) for n in WAREHOUSE_TABLE_ORDER)]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -298,10 +307,6 @@ def build_warehouse(
     return warehouse_row_counts(spark, paths)
 
 
-def dims_exist(spark: SparkSession, warehouse_dir: str) -> bool:
-    return path_exists(spark, f"{warehouse_dir}/curated/customers")
-
-
 __all__ = [
     "build_warehouse", "dim_customers", "dim_products", "fact_incremental", "fact_order_items",
     "fact_order_items_incremental", "fact_orders", "fact_payments", "fact_payments_incremental",

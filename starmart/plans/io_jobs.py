@@ -65,14 +65,14 @@ CURATED_PARTITIONS = {
 def register_tables(spark: SparkSession, raw_dir: str, database: str = "curated", warehouse_dir: str | None = None) -> DataFrame:
     """Build the warehouse, register the five curated tables and report them through the catalog."""
     from starmart.plans.curated_jobs import build_warehouse_tables
+    from starmart.plans.warehouse import curated_schema
 
     warehouse_dir = warehouse_dir or new_work_dir(spark, "warehouse")
     paths = build_warehouse_tables(spark, raw_dir, warehouse_dir)
     CT.create_schema(spark, database, f"{warehouse_dir}/{database}.db")
     rows = []
     for name, parts in CURATED_PARTITIONS.items():
-        schema = spark.read.parquet(paths[name]).schema
-        CT.register_table(spark, database, name, paths[name], schema, parts)
+        CT.register_table(spark, database, name, paths[name], curated_schema(name), parts)
         table = spark.table(f"`{database}`.`{name}`")
         partition_count = table.select(*parts).distinct().count()
         rows.append((name, partition_count, table.count()))

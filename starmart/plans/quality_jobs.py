@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.config import DEFAULT_AS_OF
 from starmart.operators import quality as Q
 from starmart.plans import cleaning_jobs as CJ
+from starmart.plans.warehouse import load_clean_table
+from starmart.session import new_work_dir
 from starmart.sources.raw import read_records
 
 RAW_TABLES = {
@@ -45,8 +48,21 @@ def check_excess_failures(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Q.check_excess_failures(read_records(spark, raw_dir, "payment_records"))
 
 
-def quality_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return Q.quality_gate(raw_tables(spark, raw_dir))
+def quality_gate(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Judge every batch file, load the accepted ones into the clean tables, and keep the violations.
+
+    The verdicts are stored under ``quality/gate`` and the violations under
+    ``quality/violations`` of the warehouse folder, a fresh one unless given.
+    Records of rejected files reach no clean table.
+    """
+    out = warehouse_dir or new_work_dir(spark, "gated")
+    raws = raw_tables(spark, raw_dir)
+    Q.quality_gate(raws).write.mode("overwrite").parquet(f"{out}/quality/gate")
+    Q.gate_violations(raws).write.mode("overwrite").parquet(f"{out}/quality/violations")
+    gate = spark.read.parquet(f"{out}/quality/gate")
+    for entity, raw in raws.items():
+        load_clean_table(spark, entity, Q.accepted_records(raw, gate.where(F.col("entity") == entity)), f"{out}/clean/{entity}")
+    return gate
 
 
 def flag_tables(spark: SparkSession, raw_dir: str, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:

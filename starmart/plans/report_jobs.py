@@ -20,7 +20,8 @@ def _w(spark, raw_dir, as_of=DEFAULT_AS_OF) -> Warehouse:
 
 def category_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     w = _w(spark, raw_dir)
-    return R.category_sales(w.fact_order_lines_bound, w.dim_products)
+    hot = w.hot_keys("order_records", "product_id", nested="order_items")
+    return R.category_sales(w.fact_orders_with_lines, w.dim_products, hot)
 
 
 def revenue_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -146,7 +147,7 @@ def customer_spend_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
 def orphan_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
     w = _w(spark, raw_dir)
     return R.orphan_facts(
-        {"orders": (w.latest_orders, "order_id"), "payments": (w.latest_payments, "payment_id")}, w.dim_customers
+        {"orders": (w.latest_orders, "order_id"), "payments": (w.latest_payments, "payment_id")}, w.customer_versions
     )
 
 
@@ -183,7 +184,7 @@ def stage_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     from starmart.operators.facts import explode_order_items
 
     w = _w(spark, raw_dir)
-    orphans = R.orphan_facts({"orders": (w.latest_orders, "order_id")}, w.dim_customers)
+    orphans = R.orphan_facts({"orders": (w.latest_orders, "order_id")}, w.customer_versions)
     return R.stage_counts(
         {
             "clean": w.clean_orders,

@@ -15,10 +15,10 @@ ol AS (
   SELECT fact_id, customer_id, created_at FROM (
     SELECT *, row_number() OVER (
       PARTITION BY fact_id
-      ORDER BY created_at DESC NULLS LAST, uts DESC NULLS LAST, source_file DESC NULLS LAST, st DESC NULLS LAST,
-               pst DESC NULLS LAST, sm DESC NULLS LAST, od DESC NULLS LAST, fd DESC NULLS LAST, dd DESC NULLS LAST,
-               CASE WHEN total0 >= 0 THEN total0 END DESC NULLS LAST, customer_id DESC NULLS LAST,
-               order_uuid DESC NULLS LAST) AS rn
+      ORDER BY created_at DESC NULLS LAST, order_uuid DESC NULLS LAST, st DESC NULLS LAST,
+               CASE WHEN total0 >= 0 THEN total0 END DESC NULLS LAST, customer_id DESC NULLS LAST, od DESC NULLS LAST,
+               uts DESC NULLS LAST, source_file DESC NULLS LAST, pst DESC NULLS LAST, sm DESC NULLS LAST,
+               fd DESC NULLS LAST, dd DESC NULLS LAST) AS rn
     FROM ot)
   WHERE rn = 1),
 pl AS (

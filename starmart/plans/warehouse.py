@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.config import DEFAULT_AS_OF
+from starmart.functions.parsing import as_int, parse_timestamp
 from starmart.operators import cleaning as C
 from starmart.operators import facts as FA
+from starmart.operators.commerce import NESTED_LINE_FIELDS
 from starmart.operators.joins import DEFAULT_HOT_KEY_ROWS, hot_keys_of
 from starmart.operators.scd2 import Scd2Spec, scd2_increment, scd2_initial
 from starmart.session import new_work_dir
@@ -79,6 +81,37 @@ FACT_PAYMENT_COLUMNS = [
 ] + ["ip_address", "user_agent", "device_type", "browser", "payment_hour", "payment_day_of_week", "sk_customer"]
 
 
+def _types(*groups) -> dict[str, str]:
+    return {name: kind for group in groups for name, kind in group}
+
+
+_VERSION_TYPES = [("effective_from", "timestamp_ntz"), ("effective_to", "timestamp_ntz"), ("is_current", "boolean")]
+_BOUND_TYPES = [("sk_customer", "bigint"), ("sk_product", "bigint")]
+_CURATED = {
+    "customers": (DIM_CUSTOMER_COLUMNS, _types(C.CLEAN_CUSTOMER_COLUMNS, _VERSION_TYPES, _BOUND_TYPES)),
+    "products": (DIM_PRODUCT_COLUMNS, _types(C.CLEAN_PRODUCT_COLUMNS, _VERSION_TYPES, _BOUND_TYPES)),
+    "orders": (FACT_ORDER_COLUMNS, _types(C.CLEAN_ORDER_COLUMNS, _BOUND_TYPES)),
+    "order_items": (
+        FA.ORDER_ITEM_FACT_COLUMNS,
+        _types(C.CLEAN_ORDER_COLUMNS, NESTED_LINE_FIELDS, _BOUND_TYPES, [("line_number", "int")]),
+    ),
+    "payments": (
+        FACT_PAYMENT_COLUMNS,
+        _types(
+            C.CLEAN_PAYMENT_COLUMNS, _BOUND_TYPES,
+            [(c, "string") for c in ("ip_address", "user_agent", "device_type", "browser")],
+            [("payment_hour", "int"), ("payment_day_of_week", "int")],
+        ),
+    ),
+}
+
+
+def curated_schema(table: str) -> T.StructType:
+    """The declared columns of a dimension or fact table."""
+    columns, types = _CURATED[table]
+    return T.StructType.fromDDL(", ".join(f"{c} {types[c]}" for c in columns))
+
+
 def clean_records(entity: str, raw: DataFrame, as_of=DEFAULT_AS_OF, run_time=None) -> DataFrame:
     """The cleaner of one entity applied to its raw records."""
     if entity == "customers":
@@ -161,6 +194,22 @@ class Warehouse:
     def dim_products(self) -> DataFrame:
         return dim_products_from(self.clean_products)
 
+    def _versions(self, entity: str, spec: Scd2Spec) -> DataFrame:
+        """Key, interval and surrogate key of every version, from two columns of the raw table."""
+        raw = self.raw(RAW_TABLE[entity])
+        times = raw.select(as_int(spec.key).alias(spec.key), parse_timestamp(spec.ts).alias(spec.ts)).distinct()
+        return scd2_initial(times, Scd2Spec(key=spec.key, surrogate_key=spec.surrogate_key))
+
+    @cached_property
+    def customer_versions(self) -> DataFrame:
+        """What binding a fact to its customer version takes; numbered as ``dim_customers``."""
+        return self._versions("customers", CUSTOMER_SCD2)
+
+    @cached_property
+    def product_versions(self) -> DataFrame:
+        """What binding a fact to its product version takes; numbered as ``dim_products``."""
+        return self._versions("products", PRODUCT_SCD2)
+
     @cached_property
     def latest_orders(self) -> DataFrame:
         return FA.latest_orders(self.clean_orders)
@@ -172,26 +221,23 @@ class Warehouse:
     @cached_property
     def fact_orders(self) -> DataFrame:
         hot = self.hot_keys("order_records", "customer_id")
-        return FA.order_fact(self.latest_orders, self.dim_customers, hot_keys=hot).select(*FACT_ORDER_COLUMNS)
+        return FA.order_fact(self.latest_orders, self.customer_versions, hot_keys=hot).select(*FACT_ORDER_COLUMNS)
 
     @cached_property
     def fact_order_items(self) -> DataFrame:
         hot = self.hot_keys("order_records", "product_id", nested="order_items")
-        return FA.order_item_fact(self.latest_orders, self.dim_products, hot_keys=hot)
+        return FA.order_item_fact(self.latest_orders, self.product_versions, hot_keys=hot)
 
     @cached_property
-    def fact_order_lines_bound(self) -> DataFrame:
-        """Lines of the fact orders only (orders with a customer version), from one pass over the orders."""
-        bound = FA.order_fact(
-            self.latest_orders, self.dim_customers, keep_items=True, hot_keys=self.hot_keys("order_records", "customer_id")
-        )
-        hot = self.hot_keys("order_records", "product_id", nested="order_items")
-        return FA.order_item_fact(bound, self.dim_products, hot_keys=hot)
+    def fact_orders_with_lines(self) -> DataFrame:
+        """The fact orders with their nested lines."""
+        hot = self.hot_keys("order_records", "customer_id")
+        return FA.order_fact(self.latest_orders, self.customer_versions, keep_items=True, hot_keys=hot)
 
     @cached_property
     def fact_payments(self) -> DataFrame:
         hot = self.hot_keys("payment_records", "customer_id")
-        return FA.payment_fact(self.latest_payments, self.dim_customers, hot_keys=hot).select(*FACT_PAYMENT_COLUMNS)
+        return FA.payment_fact(self.latest_payments, self.customer_versions, hot_keys=hot).select(*FACT_PAYMENT_COLUMNS)
 
 
 # ------------------------------------------------------------------ load jobs
@@ -230,7 +276,9 @@ def clean_table_job(spark: SparkSession, raw_dir: str, entity: str, as_of=DEFAUL
     return read_table(spark, path, clean_schema(entity))
 
 
-def load_dimension(spark: SparkSession, clean: DataFrame, path: str, spec: Scd2Spec, columns: list[str]) -> dict:
+def load_dimension(
+    spark: SparkSession, clean: DataFrame, path: str, spec: Scd2Spec, columns: list[str], schema: T.StructType | None = None
+) -> dict:
     """Create the dimension, or upsert the versions past its watermark."""
     from starmart.session import path_exists
 
@@ -241,11 +289,11 @@ def load_dimension(spark: SparkSession, clean: DataFrame, path: str, spec: Scd2S
         write_partitioned(dim.observe(obs, F.count(F.lit(1)).alias("rows")), path, partitions)
         total = observed_rows(obs)
         return {"created": True, "rows": total, "late_rows": 0, "new_rows": total}
-    current = spark.read.parquet(path).select(*columns)
-    schema = current.schema
+    schema = schema or curated_schema("customers" if spec.key == "customer_id" else "products")
+    current = read_table(spark, path, schema)
     inc = scd2_increment(current, clean, spec)
     if inc.new_rows:
-        upsert_partitions(spark, inc.changes.select(*columns), path, [spec.key, spec.from_col], partitions, schema)
+        upsert_partitions(spark, inc.changes.select(*columns).checkpoint(), path, [spec.key, spec.from_col], partitions, schema)
     return {"created": False, "late_rows": inc.late_rows, "new_rows": inc.new_rows}
 
 

@@ -45,6 +45,18 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(conf).mkdirs(hpath)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file; it appears under its name once it is complete."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    unfinished = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}")
+    out = system.create(unfinished, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    system.rename(unfinished, target)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a folder or file exists, through the Hadoop file system of the path."""
     jvm = spark.sparkContext._jvm

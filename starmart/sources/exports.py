@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "multiLine": "true"}
+CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 # On read, an unquoted empty field is NULL and a quoted one an empty string: the
 # parser reports unquoted empties as this marker, which never occurs in text.
 CSV_READ_NULL = "\u0000null"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators.merge import merge_insert_only, merge_upsert
-from starmart.session import new_work_dir, path_exists
+from starmart.session import checkpoint_root, path_exists
 
 
 def observed_rows(obs) -> int:
@@ -24,6 +24,14 @@ def observed_rows(obs) -> int:
         return 0
 
 
+def check_paths(source: str, target: str) -> None:
+    """Refuse a load whose source or target path is missing, or that would write over its source."""
+    if not source or not target:
+        raise ValueError("a load needs a source path and a target path")
+    if source.rstrip("/") == target.rstrip("/"):
+        raise ValueError(f"source and target are both {source}")
+
+
 @dataclass
 class LoadReport:
     """Row counts of one table load."""
@@ -40,7 +48,9 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return df.select(*schema.fieldNames())
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], mode: str = "errorifexists") -> None:
+def write_partitioned(
+    df: DataFrame, path: str, partition_cols: list[str], mode: str = "errorifexists", **options: str
+) -> None:
     """Write clustered by the partition columns, so each task writes few files per partition.
 
     The rebalance hint lets adaptive execution split a large partition (a busy
@@ -49,6 +59,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], mode:
     (
         df.hint("rebalance", *partition_cols)
         .write.mode(mode)
+        .options(**options)
         .partitionBy(*partition_cols)
         .parquet(path)
     )
@@ -100,8 +111,8 @@ def upsert_partitions(
     ``deletes`` optionally lists keys whose stored rows are removed without a
     replacement.
 
-    The merged partitions are written to a fresh staging folder first and then
-    swapped in with a dynamic partition overwrite.
+    The merged partitions are checkpointed first, as the write replaces the
+    files they are read from, and swapped in with a dynamic partition overwrite.
     """
     changes = changes.select(*schema.fieldNames())
     target = read_table(spark, path, schema)
@@ -119,13 +130,5 @@ def upsert_partitions(
     merged = merge_upsert(in_touched, changes, keys).select(*schema.fieldNames())
     if deletes is not None:
         merged = merged.join(deletes.select(*keys), _null_safe(merged, deletes.select(*keys), keys), "left_anti")
-    stage = new_work_dir(spark, "upsert")
-    write_partitioned(merged, stage, partition_cols)
-    staged = read_table(spark, stage, schema)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_partitioned(staged, path, partition_cols, mode="overwrite")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return None
+    checkpoint_root(spark)
+    write_partitioned(merged.checkpoint(), path, partition_cols, mode="overwrite", partitionOverwriteMode="dynamic")
