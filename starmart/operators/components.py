@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from starmart.session import checkpoint_root
 
+# Links that one task reads at the start of a round; few links need few tasks and few shuffle files.
+LINKS_PER_TASK = 1_000_000
+
 
 def _digest(links: DataFrame) -> tuple:
     row = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first()
@@ -36,6 +39,7 @@ def component_labels(links: DataFrame, one: str, other: str) -> DataFrame:
     )
     before, now = None, _digest(edges)
     while now != before:
+        edges = edges.coalesce(1 + now[0] // LINKS_PER_TASK)
         both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionAll(
             edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
         )
