@@ -10,9 +10,9 @@
    connected are skipped.
 4. The links found, and equal sets, give the groups.
 
-For sets of fewer than SMALLEST shingles only equality reaches the threshold. For others, every pair
-over the threshold shares each key with a chance above 0.3, and KEYS keys leave a chance below 1e-9
-of missing it, whatever the sizes: that is of the order of a clash between 64-bit hashes.
+Sets of a few shingles reach the threshold only if they are equal. In others, every pair over the
+threshold shares each key with a chance above 0.3, and KEYS keys leave a chance below 1e-8 of missing
+it, whatever the sizes: that is of the order of a clash between 64-bit hashes in a large corpus.
 """
 
 from __future__ import annotations
