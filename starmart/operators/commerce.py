@@ -197,23 +197,24 @@ def transaction_fees(payments: DataFrame) -> DataFrame:
     )
 
 
-def payment_attempts(payments: DataFrame) -> DataFrame:
-    """Attempts of the same order with a smaller payment id, and whether this one is a retry."""
+def number_attempts(payments: DataFrame) -> DataFrame:
+    """Payments with ``prior_attempts`` of the same order, by payment id, and ``is_retry``."""
     w = Window.partitionBy("order_id").orderBy("payment_id")
-    known = payments.where(F.col("order_id").isNotNull()).select(
-        "payment_id", "order_id", (F.rank().over(w) - 1).cast("int").alias("prior_attempts")
-    )
+    known = payments.where(F.col("order_id").isNotNull()).withColumn("prior_attempts", (F.rank().over(w) - 1).cast("int"))
     # Payments without an order skip the window, so they never gather in one task.
-    unknown = payments.where(F.col("order_id").isNull()).select(
-        "payment_id", "order_id", F.lit(None).cast("int").alias("prior_attempts")
-    )
+    unknown = payments.where(F.col("order_id").isNull()).withColumn("prior_attempts", F.lit(None).cast("int"))
     return known.unionByName(unknown).withColumn("is_retry", F.col("prior_attempts") > 0)
 
 
+def payment_attempts(payments: DataFrame) -> DataFrame:
+    """Attempts of the same order with a smaller payment id, and whether this one is a retry."""
+    return number_attempts(payments).select("payment_id", "order_id", "prior_attempts", "is_retry")
+
+
 def fraud_rule_score(payments: DataFrame) -> DataFrame:
     """Rule-based fraud score with zero noise: method, segment and amount terms, clamped, plus a retry term.
 
-    ``payments`` must carry ``is_retry`` (see ``payment_attempts``).
+    ``payments`` must carry ``is_retry`` (see ``number_attempts``).
     """
     dec = "decimal(6,3)"
     method = clean_lower("payment_method")
