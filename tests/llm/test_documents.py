@@ -152,6 +152,23 @@ def test_leaks_are_found_and_clean_texts_left(spark, odd_docs, no_docs):
     assert find_leaks(odd_docs, benchmark).count() == 0
 
 
+def test_widespread_items_and_items_of_frequent_words_are_found(spark):
+    # Made-up words; a third of the documents hold item 0, and all words of item 1 are in most documents.
+    choose = random.Random(7)
+    frequent = ["".join(choose.choices("abcdefgh", k=3)) for _ in range(40)]
+
+    def fresh(count: int) -> list[str]:
+        return ["".join(choose.choices("abcdefghijklmnop", k=6)) for _ in range(count)]
+
+    items = [(0, " ".join(fresh(25))), (1, " ".join(choose.sample(frequent, 20))), (2, " ".join(fresh(30)))]
+    docs = []
+    for i in range(90):
+        held = [items[0][1]] if i % 3 == 0 else [items[1][1]] if i in (1, 2) else []
+        docs.append((i, " ".join([*fresh(30), *choose.sample(frequent, 36), *held, *fresh(30)])))
+    found = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, 0) for i in range(0, 90, 3)} | {(1, 1), (2, 1)}
+
+
 def test_common_subsequence():
     choose = random.Random(5)
     for _ in range(200):
