@@ -4,7 +4,8 @@ A hash function projects a vector on a random direction and cuts the line into s
 tend to share a step. FUNCTIONS of them form the bucket of a vector in each of TABLES tables. A query
 visits its own bucket and those next to it, in the order of the estimated chance that a neighbour lies
 there: the nearer the query is to the boundary crossed, the higher. What the tables bring together is
-merged and ranked by exact distance.
+merged and ranked by exact distance. Queries for which the buckets hold too few vectors, as happens far
+from the bulk, are compared with all vectors.
 
 Queries are written once, with their buckets, to the shared folder. Tasks hold a bounded number of
 vectors, hash them, and go through the queries in bounded blocks.
@@ -64,12 +65,13 @@ class StableHashes:
         return np.stack([self._codes(steps[t] + self.moves[order[:, t]]) for t in range(TABLES)])
 
 
-def _nearest(queries: dict[str, np.ndarray], ids: np.ndarray, vectors: np.ndarray, buckets: list[tuple], count: int) -> Iterator[tuple]:
-    """The nearest candidates of each query among the held vectors."""
+def _nearest(queries: dict[str, np.ndarray], ids: np.ndarray, vectors: np.ndarray, buckets: list[tuple] | None, count: int) -> Iterator[tuple]:
+    """The nearest candidates of each query among the held vectors; without buckets, all are candidates."""
     for query, vector, probes in zip(queries["id"], queries["vector"], queries["probes"], strict=True):
-        met = np.zeros(len(ids), bool)
-        for (known, index), visited in zip(buckets, probes, strict=True):
-            met |= np.isin(known, visited)[index]
+        met = np.full(len(ids), buckets is None)
+        if buckets is not None:
+            for (known, index), visited in zip(buckets, probes, strict=True):
+                met |= np.isin(known, visited)[index]
         found = np.flatnonzero(met & (ids != query))
         if not len(found):
             continue
@@ -125,7 +127,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 10, ke
     asked = usable.where("asks").select("id", "v")
     asked.mapInArrow(probe, "id bigint, v array<double>, probes array<int>").write.parquet(folder)
 
-    def blocks() -> Iterator[dict[str, np.ndarray]]:
+    def blocks(folder: str) -> Iterator[dict[str, np.ndarray]]:
         system, inner = file_system(folder)
         for file in system.get_file_info(fs.FileSelector(inner)):
             if file.path.endswith(".parquet"):
@@ -133,24 +135,34 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 10, ke
                     yield {"id": batch.column(0).to_numpy(), "vector": matrix(batch.column(1)),
                            "probes": batch.column(2).flatten().to_numpy().reshape(-1, TABLES, PROBES)}
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(folder: str, exact: bool) -> DataFrame:
+        """The nearest vectors of the queries in ``folder``, from the buckets visited or from all."""
         def ranked(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = np.concatenate([b.column(0).to_numpy() for b in held])
             points = np.concatenate([matrix(b.column(1)) for b in held])
-            buckets = [np.unique(codes, return_inverse=True) for codes in hashes.buckets(points).T]
-            for block in blocks():
+            buckets = None if exact else [np.unique(codes, return_inverse=True) for codes in hashes.buckets(points).T]
+            for block in blocks(folder):
                 if found := list(_nearest(block, ids, points, buckets, count)):
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
 
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(b.num_rows for b in held) >= HELD_VECTORS:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held: list[pa.RecordBatch] = []
+            for batch in batches:
+                held.append(batch)
+                if sum(b.num_rows for b in held) >= HELD_VECTORS:
+                    yield from ranked(held)
+                    held = []
+            if held:
                 yield from ranked(held)
-                held = []
-        if held:
-            yield from ranked(held)
 
-    found = usable.select("id", "v").mapInArrow(search, result)
+        return usable.select("id", "v").mapInArrow(run, result).distinct()
+
+    near, far = new_work_dir(spark, "neighbours"), new_work_dir(spark, "far-queries")
+    search(folder, False).write.parquet(near)
+    found = spark.read.parquet(near)
+    served = found.groupBy("query_id").count().where(F.col("count") >= count).select("query_id")
+    spark.read.parquet(folder).join(served, F.col("id") == F.col("query_id"), "left_anti").write.parquet(far)
+    if not spark.read.parquet(far).isEmpty():
+        found = found.join(served, "query_id", "left_semi").unionAll(search(far, True))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")

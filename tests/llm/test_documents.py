@@ -215,3 +215,15 @@ def test_neighbours_recall_and_odd_vectors(spark):
         met += len({i for _, i in near} & {i for i in np.argsort(distances) if i != query and i in set(np.argsort(distances)[:11])})
     assert met >= 0.9 * 150
     assert nearest_neighbours(vectors.where("vec_id >= 5000 and vec_id < 5400"), F.lit(True)).count() == 0
+
+
+def test_vectors_far_from_the_bulk_get_all_their_neighbours(spark):
+    points = np.random.default_rng(9).normal(size=(1000, 16))
+    points[:3] *= 1000
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>").repartition(4)
+    found = defaultdict(list)
+    for r in nearest_neighbours(vectors, F.col("vec_id") < 5).orderBy("query_id", "rank").collect():
+        found[r.query_id].append(r.vec_id)
+    assert {query: len(near) for query, near in found.items()} == dict.fromkeys(range(5), 10)
+    for query in range(3):
+        assert found[query] == np.argsort(np.linalg.norm(points - points[query], axis=1))[1:11].tolist()
