@@ -185,11 +185,16 @@ def fit_languages(labelled: DataFrame, model: bytes, key: str = "doc_id", text:
                   sample_rows: int = SAMPLE_ROWS) -> PieceUnigrams:
     """Learn the piece probabilities of each language of ``labelled``.
 
-    About ``sample_rows`` rows are used, chosen by a hash of ``key``; rows without a text or language
-    are not. The pieces come from a SentencePiece model. Without any rows there is no language.
+    About ``sample_rows`` rows are used, chosen by a hash of ``key`` and shared evenly among the languages;
+    what a rare one leaves goes to the others. Rows without a text or language are not used. The pieces come from a SentencePiece model. Without any rows there is no language.
     """
     usable = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-    share = sample_rows / max(1, usable.count())
+    sizes, rest, each = dict(map(tuple, usable.groupBy(language).count().collect())), sample_rows, 0.0
+    for done, size in enumerate(sorted(sizes.values())):
+        each = rest / (len(sizes) - done)
+        rest -= min(size, each)
+    shares = [F.lit(x) for name, size in sizes.items() for x in (name, each / size)]
+    share = F.create_map(*shares)[F.col(language)] if shares else F.lit(0.0)
     chosen = usable.where(F.abs(F.xxhash64(F.col(key)) % 1_000_000) < share * 1_000_000).select(F.col(language).alias("l"), F.col(text).alias("t"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -94,6 +94,15 @@ def test_languages_are_told_apart(spark, odd_docs, no_docs, pieces_model):
     assert identify_languages(no_docs, model).count() == 0
 
 
+def test_rare_languages_are_learned(spark, pieces_model):
+    choose = random.Random(10)
+    rows = [(i, words(choose, "bb" if i % 500 == 7 else "aa", 20), "bb" if i % 500 == 7 else "aa") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = fit_languages(docs, pieces_model, sample_rows=40)
+    assert model.languages == ["aa", "bb"]
+    assert {r.lang_pred for r in identify_languages(docs.where("lang = 'bb'"), model).collect()} == {"bb"}
+
+
 def test_probability_sums_over_all_segmentations(pieces_model, spark):
     docs = spark.createDataFrame([(1, "the then other", "aa"), (2, "ein kein", "bb")], "doc_id bigint, text string, lang string")
     model = fit_languages(docs, pieces_model)
