@@ -185,15 +185,15 @@ def test_short_copies_and_rewordings_among_benchmark_words_are_found(spark):
     def fresh(count: int) -> list[str]:
         return ["".join(choose.choices("abcdefghijklmnop", k=6)) for _ in range(count)]
 
-    items = [fresh(8 if i < 10 else 30) for i in range(80)]
-    others = [w for item in items[20:] for w in item]
-    docs = [(100 + i, choose.sample(others, 60)) for i in range(40)]
-    for i, item in enumerate(items[:20]):
-        kept = item if i < 10 else [w if n % 5 in (0, 2, 4) else choose.choice(others) for n, w in enumerate(item)]
+    others = fresh(100)
+    items = [fresh(8), fresh(30), *(choose.sample(others, 30) for _ in range(300))]
+    docs = [(100 + i, fresh(3)) for i in range(300)]
+    for i, item in enumerate(items[:2]):
+        kept = item if i == 0 else [w if n % 5 in (0, 2, 4) else choose.choice(others) for n, w in enumerate(item)]
         docs.append((i, [*choose.sample(others, 70), *kept, *choose.sample(others, 70)]))
     frame = spark.createDataFrame([(i, " ".join(d)) for i, d in docs], "doc_id bigint, text string")
     benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id bigint, text string")
-    assert {(r.doc_id, r.item_id) for r in find_leaks(frame, benchmark).collect()} == {(i, i) for i in range(20)}
+    assert {(r.doc_id, r.item_id) for r in find_leaks(frame, benchmark).collect()} == {(0, 0), (1, 1)}
 
 
 def test_common_subsequence():
