@@ -8,7 +8,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, language, near_duplicates, neighbours, personal_data, pieces, quality, token_counts, token_files, warc
+from starmart.llm import (
+    decontamination, filter_audit, language, near_duplicates, neighbours, personal_data, pieces, quality, resampling, token_counts, token_files,
+    vector_copies, warc,
+)
 from starmart.session import new_work_dir
 
 TOKEN_LIMIT = 512
@@ -122,3 +125,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Find the ten nearest other vectors of every hundredth embedding."""
     return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Show, for every language and every order of the text filters, what each step removes and what was gone before."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank the tenth of the documents that resampling towards the words of the benchmark draws."""
+    return resampling.draw_like_target(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), longest=1)
+
+
+def embedding_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group embeddings of one label that nearly coincide, and mark one of each group to keep."""
+    return vector_copies.near_copies(_table(spark, folder, "embeddings"))
