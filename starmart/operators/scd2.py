@@ -5,7 +5,8 @@ A dimension holds one row per version of a business key, valid on
 The first load versions every clean row; an incremental load takes rows past
 the dimension's watermark, closes the current versions they replace and
 numbers the new versions after the largest surrogate key, so old keys never
-move.  All steps are per-key windows or joins on the key.
+move.  A merge takes rows of any age instead and splits the intervals that
+late versions fall into.  All steps are per-key windows or joins on the key.
 """
 
 from __future__ import annotations
@@ -127,3 +128,65 @@ def scd2_increment(dim: DataFrame, clean: DataFrame, spec: Scd2Spec) -> Scd2Incr
         new = _number(chained.where(F.col(spec.surrogate_key).isNull()).drop(spec.surrogate_key), spec, int(top), tasks)
         chained = old.unionByName(new)
     return Scd2Increment(chained, late, new_rows)
+
+
+def _as_versions(rows: DataFrame, spec: Scd2Spec) -> DataFrame:
+    """Clean rows without the interval columns, which every load computes anew."""
+    derived = [spec.flag_col, spec.to_col] + ([spec.from_col] if spec.from_col != spec.ts else [])
+    return rows.drop(*[c for c in derived if c in rows.columns])
+
+
+def scd2_merge(dim: DataFrame, clean: DataFrame, spec: Scd2Spec) -> Scd2Increment:
+    """Rows to upsert so that ``dim`` also holds the versions of ``clean``, however late they come.
+
+    A late version takes over the part of a stored interval that begins with
+    it.  Where a version is stored already, the greater row by
+    ``spec.tie_break`` stays, so the result does not depend on the order in
+    which rows arrive, and a repeated merge changes nothing.  Stored versions
+    keep their surrogate keys; new ones are numbered after the largest.
+    """
+    checkpoint_root(clean.sparkSession)
+    arrived = _as_versions(versions_of(clean, spec), spec)
+    stored = dim.join(arrived.select(spec.key).distinct(), spec.key, "left_semi").withColumns(
+        {"__stored": F.lit(True), "__end": F.col(spec.to_col)})
+    pool = _as_versions(stored, spec).unionByName(arrived, allowMissingColumns=True)
+    same = Window.partitionBy(spec.key, spec.ts)
+    ties = [F.col(c).desc_nulls_last() for c in spec.tie_break if c in pool.columns]
+    ranked = pool.withColumns({
+        "__rank": F.row_number().over(same.orderBy(*ties, F.col("__stored").desc_nulls_last())),
+        "__known": F.max("__stored").over(same),
+        "__old_end": F.max("__end").over(same),
+        **({spec.surrogate_key: F.max(spec.surrogate_key).over(same)} if spec.surrogate_key else {}),
+    }).where("__rank = 1")
+    chained = validity_intervals(ranked, spec.key, spec.ts, spec.from_col, spec.to_col, spec.flag_col)
+    untouched = F.col("__stored") & F.col(spec.to_col).eqNullSafe(F.col("__old_end"))
+    changes = chained.where(~F.coalesce(untouched, F.lit(False))).checkpoint()
+    helpers = ["__stored", "__end", "__rank", "__known", "__old_end"]
+    new = changes.where("__known is null").drop(*helpers)
+    new_rows = new.count()
+    if not spec.surrogate_key:
+        return Scd2Increment(changes.drop(*helpers), 0, new_rows)
+    old = changes.where("__known").drop(*helpers)
+    if new_rows:
+        top = dim.agg(F.max(spec.surrogate_key)).first()[0] or 0
+        old = old.unionByName(_number(new.drop(spec.surrogate_key), spec, int(top), 1 + new_rows // ROWS_PER_TASK))
+    return Scd2Increment(old, 0, new_rows)
+
+
+def scd2_by_runs(clean: DataFrame, run: str, spec: Scd2Spec) -> DataFrame:
+    """The dimension that one watermark load after another leaves, built in one pass.
+
+    Column ``run`` numbers the load of each clean row.  A load adds only
+    versions past all those of earlier loads and numbers them after the
+    largest key, in (key, time) order; rows without a run never load.
+    """
+    rows = _as_versions(clean.where(F.col(spec.key).isNotNull() & F.col(spec.ts).isNotNull() & F.col(run).isNotNull()), spec)
+    # One row for each run: earlier runs' greatest time is what a run's versions must pass.
+    earlier = Window.orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
+    marks = rows.groupBy(run).agg(F.max(spec.ts).alias("__top")).select(run, F.max("__top").over(earlier).alias("__mark"))
+    added = rows.join(F.broadcast(marks), run).where(F.col("__mark").isNull() | (F.col(spec.ts) > F.col("__mark"))).drop("__mark")
+    order = [run, spec.key, spec.ts]
+    laid = range_layout(added, order, distinct_on=order, tie_break=[c for c in spec.tie_break if c in added.columns] or None)
+    if spec.surrogate_key:
+        laid = number_laid_out(laid, spec.surrogate_key, 0)
+    return validity_intervals(laid.drop(run), spec.key, spec.ts, spec.from_col, spec.to_col, spec.flag_col)

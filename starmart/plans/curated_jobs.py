@@ -233,23 +233,26 @@ CLEAN_TABLES = ["customers", "products", "orders", "payments"]
 def build_warehouse_tables(
     spark: SparkSession, raw_dir: str, warehouse_dir: str, as_of=DEFAULT_AS_OF, run_time=None
 ) -> dict[str, str]:
+    """Build the warehouse from a folder of raw tables; returns the path of every table by name."""
+    check_paths(raw_dir, warehouse_dir)
+    return load_warehouse(Warehouse(spark, raw_dir, as_of, run_time), warehouse_dir)
+
+
+def load_warehouse(w: Warehouse, warehouse_dir: str) -> dict[str, str]:
     """Clean four entities, check quality, build both dimensions, then the three facts.
 
     Every step loads into its table: a first run creates it, a rerun over the
     same input inserts nothing, so the warehouse is idempotent.  Returns the
     path of every table by name.
     """
-    from starmart.plans.quality_jobs import quality_summary
-    from starmart.sources.raw import read_records
+    from starmart.plans.quality_jobs import quality_summary_of
 
-    check_paths(raw_dir, warehouse_dir)
-    w = Warehouse(spark, raw_dir, as_of, run_time)
-    paths = {}
+    spark, paths = w.spark, {}
     for entity in CLEAN_TABLES:
         path = f"{warehouse_dir}/clean/{entity}"
-        load_clean_table(spark, entity, read_records(spark, raw_dir, RAW_TABLE[entity]), path, as_of, run_time)
+        load_clean_table(spark, entity, w.raw(RAW_TABLE[entity]), path, w.as_of, w.run_time)
         paths[f"{entity}_clean"] = path
-    summary = quality_summary(spark, raw_dir, as_of)
+    summary = quality_summary_of({e: w.raw(RAW_TABLE[e]) for e in CLEAN_TABLES}, w.as_of)
     log.info("quality summary: %s", [r.asDict() for r in summary.where("kind = 'error'").collect()])
     stored_clean = {e: read_table(spark, paths[f"{e}_clean"], clean_schema(e)) for e in CLEAN_TABLES}
     dims = {

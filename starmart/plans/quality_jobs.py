@@ -96,9 +96,13 @@ def flag_tables_from(deduped: dict[str, DataFrame], as_of=DEFAULT_AS_OF) -> dict
     return {"customers": customers, "products": products, "orders": orders, "payments": payments}
 
 
-def quality_summary(spark: SparkSession, raw_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def quality_summary_of(raws: dict[str, DataFrame], as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every flag and rule count; flags and rules read one deduplicated copy of each raw table."""
     from starmart.operators.cleaning import dedup_exact
 
-    deduped = {e: dedup_exact(r) for e, r in raw_tables(spark, raw_dir).items()}
+    deduped = {e: dedup_exact(r) for e, r in raws.items()}
     return Q.quality_summary(deduped, flag_tables_from(deduped, as_of))
+
+
+def quality_summary(spark: SparkSession, raw_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return quality_summary_of(raw_tables(spark, raw_dir), as_of)

@@ -22,7 +22,7 @@ from starmart.operators import cleaning as C
 from starmart.operators import facts as FA
 from starmart.operators.commerce import NESTED_LINE_FIELDS
 from starmart.operators.joins import DEFAULT_HOT_KEY_ROWS, hot_keys_of
-from starmart.operators.scd2 import Scd2Spec, scd2_increment, scd2_initial
+from starmart.operators.scd2 import Scd2Spec, scd2_increment, scd2_initial, scd2_merge
 from starmart.session import new_work_dir
 from starmart.sources.raw import read_records
 from starmart.sources.tables import load_table, observed_rows, read_table, upsert_partitions, write_partitioned
@@ -138,7 +138,10 @@ def dim_products_from(clean: DataFrame) -> DataFrame:
 
 
 class Warehouse:
-    """Clean tables, dimensions and facts derived from one folder of raw tables."""
+    """Clean tables, dimensions and facts derived from one folder of raw tables.
+
+    ``records`` gives raw tables by name that come from elsewhere.
+    """
 
     def __init__(
         self,
@@ -147,12 +150,14 @@ class Warehouse:
         as_of=DEFAULT_AS_OF,
         run_time=None,
         hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+        records: dict[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.raw_dir = raw_dir
         self.as_of = as_of
         self.run_time = run_time
         self.hot_key_rows = hot_key_rows
+        self.records = records or {}
 
     def hot_keys(self, table: str, key: str, nested: str | None = None) -> DataFrame:
         """Join keys with many raw rows, counted over a one-column scan of the raw table."""
@@ -165,7 +170,7 @@ class Warehouse:
         return hot_keys_of(keys, key, self.hot_key_rows)
 
     def raw(self, table: str) -> DataFrame:
-        return read_records(self.spark, self.raw_dir, table)
+        return self.records[table] if table in self.records else read_records(self.spark, self.raw_dir, table)
 
     def clean(self, entity: str) -> DataFrame:
         return clean_records(entity, self.raw(RAW_TABLE[entity]), self.as_of, self.run_time)
@@ -297,6 +302,20 @@ def load_dimension(
     return {"created": False, "late_rows": inc.late_rows, "new_rows": inc.new_rows}
 
 
+def backfill_dimension(spark: SparkSession, clean: DataFrame, path: str, spec: Scd2Spec, columns: list[str]) -> int:
+    """Add the versions of ``clean`` that a stored dimension lacks, late ones included; return their number.
+
+    Intervals that a recovered version splits are closed and reopened, and no
+    stored surrogate key changes.  If nothing is missing, nothing is written.
+    """
+    schema = curated_schema("customers" if spec.key == "customer_id" else "products")
+    merged = scd2_merge(read_table(spark, path, schema), clean, spec)
+    changes = merged.changes.select(*columns).checkpoint()
+    if not changes.isEmpty():
+        upsert_partitions(spark, changes, path, [spec.key, spec.from_col], ["creation_year", "creation_month"], schema)
+    return merged.new_rows
+
+
 def dimension_report(dim: DataFrame) -> DataFrame:
     """Total versions, current versions and the current share in percent."""
     return dim.agg(
