@@ -1,14 +1,17 @@
-"""Approximate aggregates, identity resolution and a chargeback risk model.
+"""Approximate aggregates, identity resolution, a chargeback risk model and a demand forecast.
 
 Approximate distinct counts and quantiles use Spark's mergeable sketches
 (HyperLogLog++ and Greenwald-Khanna), built map-side and merged per group.
 Identity clusters are the connected components of customers and contacts.
-The risk model is a Spark ML pipeline trained on the executors.
+The risk model is a Spark ML pipeline trained on the executors.  The forecast
+smooths monthly sums, with a rate that all earlier months choose.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.components import group_components
@@ -103,3 +106,44 @@ def score_chargeback_risk(model, payments: DataFrame) -> DataFrame:
 
     scored = model.transform(risk_features(payments))
     return scored.select("payment_id", vector_to_array("probability")[1].alias("probability"))
+
+
+# How far the expected level moves towards each new month, and how much an error counts against one a month later.
+SMOOTHING_RATES = tuple(i / 10 for i in range(1, 11))
+ERROR_MEMORY = 0.6
+
+
+def monthly_units(lines: DataFrame, before: dt.date) -> DataFrame:
+    """Units per category and month of order date, from lines dated before ``before``."""
+    known = lines.where((F.col("order_date") < F.lit(before)) & F.col("category").isNotNull() & F.col("quantity").isNotNull())
+    return known.groupBy(F.lower(F.trim("category")).alias("category"), F.trunc("order_date", "month").alias("month")).agg(
+        F.sum("quantity").cast("double").alias("units"))
+
+
+def forecast_units(history: DataFrame, month: dt.date) -> DataFrame:
+    """Expected units of each category in ``month``, by exponential smoothing of all months before it.
+
+    ``history`` has the columns of ``monthly_units``; months without a row sold
+    nothing.  Every smoothing rate forecasts each earlier month from those
+    before it, and the rate with the smallest error over all categories is
+    used, recent errors weighing most.
+    """
+    first = history.agg(F.min("month")).first()[0]
+    if first is None:
+        return history.select("category", F.col("units").alias("forecast_units"))
+    age = (F.lit(month.year * 12 + month.month) - F.year("month") * 12 - F.month("month")).alias("age")
+    sold = history.select("category", age, "units").groupBy("category").agg(F.map_from_entries(F.collect_list(F.struct("age", "units"))).alias("by_age"))
+    oldest = (month.year - first.year) * 12 + month.month - first.month
+    series = F.transform(F.sequence(F.lit(oldest), F.lit(1)), lambda a: F.coalesce(F.element_at("by_age", a), F.lit(0.0)))
+
+    def follow(state: Column, units: Column) -> Column:
+        level = F.coalesce(state["level"] + F.col("rate") * (units - state["level"]), units)
+        missed = F.coalesce(F.abs(units - state["level"]), F.lit(0.0))
+        return F.struct(level.alias("level"), (ERROR_MEMORY * state["error"] + missed).alias("error"))
+
+    start = F.struct(F.lit(None).cast("double").alias("level"), F.lit(0.0).alias("error"))
+    tried = sold.select("category", series.alias("series"), F.explode(F.array(*map(F.lit, SMOOTHING_RATES))).alias("rate")).select(
+        "category", "rate", F.aggregate("series", start, follow).alias("end"))
+    errors = tried.groupBy("rate").agg(F.sum("end.error").alias("error"))
+    best = errors.agg(F.min_by("rate", F.struct("error", "rate")).alias("rate"))
+    return tried.join(F.broadcast(best), "rate").select("category", F.greatest("end.level", F.lit(0.0)).alias("forecast_units"))

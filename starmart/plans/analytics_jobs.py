@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import analytics as A
+from starmart.operators.facts import explode_order_items
 from starmart.plans.warehouse import Warehouse
+from starmart.session import checkpoint_root
 from starmart.sources.raw import read_records
 
 
@@ -31,3 +35,11 @@ def chargeback_risk_model(spark: SparkSession, raw_dir: str, holdout: DataFrame
     train = ok.join(holdout.select("payment_id"), "payment_id", "left_anti")
     model = A.train_chargeback_model(train)
     return A.score_chargeback_risk(model, ok.join(holdout.select("payment_id"), "payment_id", "left_semi"))
+
+
+def category_demand_forecast(spark: SparkSession, raw_dir: str, forecast_month: dt.date = dt.date(2024, 9, 1)) -> DataFrame:
+    """Units that each category will probably sell in a month, learned from the order lines of all months before it."""
+    checkpoint_root(spark)
+    lines = explode_order_items(Warehouse(spark, raw_dir).latest_orders)
+    history = A.monthly_units(lines, forecast_month).checkpoint()
+    return A.forecast_units(history, forecast_month)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import analytics as A
+from starmart.operators.facts import explode_order_items
 from starmart.plans import analytics_jobs
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.raw import read_records
@@ -111,3 +114,42 @@ def test_risk_model_beats_fraud_score(spark, sf001):
     model_auc = _auc([(r.probability, r.has_chargeback) for r in labelled])
     score_auc = _auc([(float(r.fraud_score or 0), r.has_chargeback) for r in labelled])
     assert model_auc >= score_auc - 0.01
+
+
+# ------------------------------------------------------------------ forecast
+
+
+def _forecast_in_python(history: dict, months: int) -> dict:
+    series = {c: [units.get(m, 0.0) for m in range(months)] for c, units in history.items()}
+    tried = {}
+    for rate in A.SMOOTHING_RATES:
+        total, levels = 0.0, {}
+        for category, units in series.items():
+            level, error = units[0], 0.0
+            for value in units[1:]:
+                error = A.ERROR_MEMORY * error + abs(value - level)
+                level += rate * (value - level)
+            levels[category], total = level, total + error
+        tried[rate] = (total, levels)
+    return min(tried.values(), key=lambda t: t[0])[1]
+
+
+def test_forecast_equals_plain_smoothing(spark):
+    history = {"a": {0: 5.0, 1: 9.0, 3: 20.0, 4: 18.0}, "b": {2: 7.0, 4: 8.0}, "c": {0: 1.0}}
+    rows = [(c, dt.date(2023, 11 + m, 1) if m < 2 else dt.date(2024, m - 1, 1), u) for c, units in history.items() for m, u in units.items()]
+    found = A.forecast_units(spark.createDataFrame(rows, "category string, month date, units double"), dt.date(2024, 4, 1))
+    assert {r.category: r.forecast_units for r in found.collect()} == pytest.approx(_forecast_in_python(history, 5))
+    assert A.forecast_units(spark.createDataFrame([], "category string, month date, units double"), dt.date(2024, 4, 1)).count() == 0
+
+
+@pytest.mark.parametrize("month", [dt.date(2024, 6, 1), dt.date(2024, 9, 1)])
+def test_forecast_is_as_good_as_repeating_the_last_month(spark, sf001, month):
+    found = {r.category: r.forecast_units for r in analytics_jobs.category_demand_forecast(spark, sf001, month).collect()}
+    after = (month + dt.timedelta(days=31)).replace(day=1)
+    lines = explode_order_items(Warehouse(spark, sf001).latest_orders)
+    units = {(r.category, r.month): r.units for r in A.monthly_units(lines, after).collect()}
+    last = (month - dt.timedelta(days=1)).replace(day=1)
+    actual = {c: units.get((c, month), 0) for c in found}
+    repeated = sum(abs(units.get((c, last), 0) - actual[c]) for c in found)
+    assert set(found) == {c for c, m in units if m < month} and all(v >= 0 for v in found.values())
+    assert sum(abs(found[c] - actual[c]) for c in found) <= repeated + 0.05 * sum(actual.values())
