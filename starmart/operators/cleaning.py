@@ -42,28 +42,19 @@ def _timestamp(value) -> Column:
     return ntz_literal(value)
 
 
-def dedup_exact(df: DataFrame, cluster_by=None) -> DataFrame:
+def dedup_exact(df: DataFrame) -> DataFrame:
     """Remove records identical in every column, nested ones included.
 
-    With ``cluster_by`` (a column or expression) the rows are hash-partitioned
-    on it first: duplicates still meet (they share it), and later windows or
-    aggregates on the same expression reuse the partitioning instead of
-    shuffling again.
+    Copies collapse where they lie before anything moves, and the rest is
+    spread by whole records, so neither many copies nor many records of one id
+    or without an id meet in one task.
     """
-    if cluster_by is not None:
-        return df.withColumn("__cluster", cluster_by).repartition("__cluster").dropDuplicates().drop("__cluster")
     return df.dropDuplicates()
 
 
 def _dedup_by_id(raw: DataFrame, id_col: str) -> DataFrame:
-    """Exact-duplicate removal clustered by the typed id, which replaces the raw id.
-
-    The typed id is a function of the raw one, so grouping on it as well does
-    not change which records are duplicates; the windows and aggregates that
-    follow on the id then reuse this partitioning.
-    """
-    keyed = raw.withColumn("__cluster", as_int(id_col)).repartition("__cluster").dropDuplicates()
-    return keyed.withColumn(id_col, F.col("__cluster")).drop("__cluster")
+    """Exact-duplicate removal, with the typed id in place of the raw one."""
+    return dedup_exact(raw).withColumn(id_col, as_int(id_col))
 
 
 def _cast_all(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:

@@ -27,8 +27,11 @@ from starmart.config import (
 from starmart.functions import clean_lower, flag
 from starmart.operators.keys import surrogate_keys
 
+# Narrow enough that sums and products of an order's amounts keep every decimal place within 38 digits.
 MONEY = "decimal(12,2)"
-RATE = "decimal(18,6)"
+SUBTOTAL = "decimal(15,2)"
+RATE = "decimal(14,10)"
+QUANTITY = "decimal(9,0)"
 
 
 def _lookup(c: Column, table: dict, cast: str | None = None) -> Column:
@@ -49,14 +52,14 @@ def order_totals(orders: DataFrame) -> DataFrame:
 
     def line(x):
         return F.round(
-            x["unit_price"].try_cast(MONEY) * x["quantity"] * (F.lit(1) - x["discount_percentage"].try_cast(RATE)), 2
+            x["unit_price"].try_cast(MONEY) * x["quantity"].try_cast(QUANTITY) * (F.lit(1) - x["discount_percentage"].try_cast(RATE)), 2
         )
 
     any_null = F.exists(
         items, lambda x: x.isNull() | x["unit_price"].isNull() | x["quantity"].isNull() | x["discount_percentage"].isNull()
     )
     subtotal = F.aggregate(
-        items, F.lit(0).cast("decimal(20,2)"), lambda acc, x: (acc + line(x)).cast("decimal(20,2)")
+        items, F.lit(0).cast(SUBTOTAL), lambda acc, x: (acc + line(x)).try_cast(SUBTOTAL)
     )
     rate = F.col("discount_percentage").try_cast(RATE)
     shipping = F.col("shipping_cost").try_cast(MONEY)
@@ -70,7 +73,7 @@ def order_totals(orders: DataFrame) -> DataFrame:
     stored = F.round(F.col("total_amount").try_cast("decimal(20,4)"), 2).try_cast("decimal(20,2)")
     return orders.select(
         "order_id", "order_uuid", "created_at",
-        F.when(valid, subtotal).alias("computed_subtotal"),
+        F.when(valid, subtotal).cast("decimal(20,2)").alias("computed_subtotal"),
         F.when(valid, F.round(discount, 2).try_cast("decimal(20,2)")).alias("computed_discount"),
         F.when(valid, F.round(tax, 2).try_cast("decimal(20,2)")).alias("computed_tax"),
         computed_total.alias("computed_total"),

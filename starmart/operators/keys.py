@@ -84,3 +84,20 @@ def surrogate_keys(
     """
     laid_out = range_layout(df, order_cols, cluster_col, partitions)
     return number_laid_out(laid_out, key_col, start)
+
+
+def sum_before(df: DataFrame, order_col: str, amount: str, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over all rows with a smaller ``order_col``, whose values are distinct.
+
+    Sums run inside range partitions; one row for each partition carries them over.
+    """
+    placed = range_layout(df, [order_col]).withColumn("__pid", F.spark_partition_id())
+    sizes = placed.groupBy("__pid").agg(F.sum(amount).alias("__sum"))
+    earlier = Window.orderBy("__pid")
+    offsets = sizes.select("__pid", (F.sum("__sum").over(earlier) - F.col("__sum")).alias("__offset"))
+    inside = Window.partitionBy("__pid").orderBy(F.col(order_col).asc_nulls_last())
+    return (
+        placed.join(F.broadcast(offsets), "__pid")
+        .withColumn(name, F.col("__offset") + F.sum(amount).over(inside) - F.col(amount))
+        .drop("__pid", "__offset")
+    )

@@ -165,18 +165,20 @@ def ordered_sample(df: DataFrame, cols: list[str], n: int) -> DataFrame:
 
 
 def grain_check(raws: dict[str, DataFrame]) -> DataFrame:
-    """Rows, distinct ids, distinct whole rows and distinct (id, load time) per raw table."""
+    """Rows, distinct ids, distinct whole rows and distinct (id, load time) per raw table.
+
+    Each count comes from the groups of the one before it, so whole rows move
+    once and hot ids are counted where they lie.
+    """
     parts = []
     for name, df in raws.items():
-        first = df.columns[0]
-        parts.append(
-            df.agg(
-                F.count(F.lit(1)).alias("row_count"),
-                F.count_distinct(F.struct(first)).alias("distinct_ids"),
-                F.count_distinct(F.struct(*df.columns)).alias("distinct_rows"),
-                F.count_distinct(F.struct(first, "created_at")).alias("distinct_id_times"),
-            ).select(F.lit(name).alias("table_name"), "*")
-        )
+        key = df.columns[0]
+        rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+        times = rows.groupBy(F.col(key).alias("id"), "created_at").agg(F.sum("__n").alias("n"), F.count(F.lit(1)).alias("rows"))
+        ids = times.groupBy("id").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("times"))
+        total = ids.agg(F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("distinct_ids"),
+                        F.sum("rows").alias("distinct_rows"), F.sum("times").alias("distinct_id_times"))
+        parts.append(total.na.fill(0).select(F.lit(name).alias("table_name"), "*"))
     return reduce(DataFrame.unionByName, parts)
 
 

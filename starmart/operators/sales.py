@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import as_int, ntz_literal, parse_timestamp
-from starmart.operators.keys import surrogate_keys
+from starmart.operators.keys import sum_before
 
 
 def _amount(column: Column | str) -> Column:
@@ -97,10 +97,14 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
 
 
 def _score(customers: DataFrame, value: Column, total: int, name: str) -> tuple[DataFrame, Column]:
-    """Score of each distinct value by the share of customers with a strictly smaller one."""
-    placed = surrogate_keys(customers.select(value.alias(name)), [name], "place")
-    score = 1 + F.floor(5 * (F.min("place") - 1) / F.lit(total))
-    return placed.groupBy(name).agg(score.cast("int").alias(f"{name}_score")), value
+    """Score of each distinct value by the share of customers with a strictly smaller one.
+
+    Customers are counted per value first, so a value that most of them share
+    is one row.
+    """
+    counted = customers.groupBy(value.alias(name)).agg(F.count(F.lit(1)).alias("customers"))
+    score = 1 + F.floor(5 * F.col("worse") / F.lit(total))
+    return sum_before(counted, name, "customers", "worse").select(name, score.cast("int").alias(f"{name}_score")), value
 
 
 def customer_rfm_scores(orders: DataFrame, as_of) -> DataFrame:

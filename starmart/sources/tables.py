@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.functions.parsing import ntz_literal
 from starmart.operators.merge import merge_insert_only, merge_upsert
 from starmart.session import checkpoint_root, path_exists
 
@@ -65,16 +66,26 @@ def write_partitioned(
     )
 
 
+def within_range_of(target: DataFrame, rows: DataFrame, time: str) -> DataFrame:
+    """The rows of ``target`` whose time can match one of ``rows``, as a filter that reaches the scan."""
+    low, high, unknown = rows.agg(F.min(time), F.max(time), F.bool_or(F.col(time).isNull())).first()
+    near = F.lit(False) if low is None else F.col(time).between(ntz_literal(low), ntz_literal(high))
+    return target.where(near | F.col(time).isNull() if unknown else near)
+
+
 def load_table(
     spark: SparkSession,
     df: DataFrame,
     path: str,
     keys: list[str],
     partition_cols: list[str],
+    time: str = "created_at",
 ) -> LoadReport:
     """Create the table on first load, otherwise append only rows whose key is absent.
 
-    The target's file listing is fixed when the anti join is planned, so the
+    Later loads are stored first, so that only the stretch of ``time`` they
+    cover is read from the target, if this column is part of the key.  The
+    target's file listing is fixed when the anti join is planned, so the
     append never reads the files it writes.  The inserted count is an
     observed metric of the writing job, not an extra pass.
     """
@@ -85,6 +96,10 @@ def load_table(
         write_partitioned(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, partition_cols)
         return LoadReport(True, observed_rows(obs))
     target = read_table(spark, path, df.schema)
+    if time in keys and isinstance(df.schema[time].dataType, T.TimestampNTZType):
+        checkpoint_root(spark)
+        df = df.checkpoint()
+        target = within_range_of(target, df, time)
     new_rows = merge_insert_only(target, df, keys).observe(obs, F.count(F.lit(1)).alias("rows"))
     write_partitioned(new_rows, path, partition_cols, mode="append")
     return LoadReport(False, observed_rows(obs))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import ROUND_HALF_UP, Decimal
 
+from pyspark.sql import Row
+
 from starmart.operators import commerce as CM
 from starmart.operators.cleaning import dedup_exact
 from starmart.sources.raw import read_records
@@ -115,3 +118,22 @@ def test_sellable_products_fallback(spark):
     df = spark.createDataFrame(rows, "product_id int, category string, price decimal(10,2), inventory_level int, is_active boolean")
     assert [r.product_id for r in CM.sellable_products(df, ["electronics"]).collect()] == [1]
     assert [r.product_id for r in CM.sellable_products(df, [" Books_Media "]).collect()] == [1]
+
+
+def test_order_totals_are_exact_just_below_half_a_cent(spark):
+    """Discount rates of three decimals and more, with totals that wrong rounding would lift by a cent."""
+    choose, rows = random.Random(2), []
+    while len(rows) < 150:
+        price, quantity, off = round(choose.uniform(1, 900), 2), choose.randint(1, 40), choose.choice([0.0, 0.05, 0.125])
+        record = Row(order_items=[Row(unit_price=price, quantity=quantity, discount_percentage=off)],
+                     discount_percentage=round(choose.uniform(0, 0.5), choose.choice([3, 5, 8])), shipping_cost=round(choose.uniform(0, 30), 2))
+        line = (Decimal(repr(price)) * quantity * (1 - Decimal(repr(off)))).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        total = line * (1 - Decimal(repr(record.discount_percentage))) * Decimal("1.08") + _d(record.shipping_cost)
+        if Decimal("0.0049") < total % Decimal("0.01") < Decimal("0.005"):
+            rows.append(record)
+    items = "array<struct<unit_price double, quantity bigint, discount_percentage double>>"
+    orders = spark.createDataFrame(
+        [(i, "u", "t", [tuple(line) for line in r.order_items], r.discount_percentage, r.shipping_cost, 0.0) for i, r in enumerate(rows)],
+        f"order_id bigint, order_uuid string, created_at string, order_items {items}, discount_percentage double, shipping_cost double, total_amount double")
+    found = {r.order_id: r.computed_total for r in CM.order_totals(orders).collect()}
+    assert found == {i: _expected_total(r) for i, r in enumerate(rows)}

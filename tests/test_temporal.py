@@ -7,12 +7,12 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import hot_keys_of, point_in_time_join
-from starmart.operators.keys import surrogate_keys
+from starmart.operators.keys import sum_before, surrogate_keys
 from starmart.operators.merge import merge_insert_only
 from starmart.operators.scd2 import Scd2Spec, scd2_increment, scd2_initial
 from starmart.plans.warehouse import Warehouse
 from starmart.session import new_work_dir
-from starmart.sources.tables import load_table, read_table, upsert_partitions
+from starmart.sources.tables import load_table, read_table, upsert_partitions, within_range_of
 
 SPEC = Scd2Spec(key="id", surrogate_key="sk")
 JAN1, FEB1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
@@ -70,6 +70,24 @@ def test_surrogate_keys_dense_across_partitions(spark):
     assert [r.k for r in rows] == list(range(11, 5011))
 
 
+def test_sums_carry_over_partitions(spark):
+    rows = [(value * 7 % 1000, value % 13 + 1) for value in range(1000)]
+    found = sum_before(spark.createDataFrame(rows, "v int, n int"), "v", "n", "before").collect()
+    assert {r.v: r.before for r in found} == {v: sum(n for other, n in rows if other < v) for v, _ in rows}
+
+
+def test_later_load_reads_only_its_stretch_of_the_target(spark):
+    path = f"{new_work_dir(spark, 'history')}/t"
+    rows = [(i, dt.datetime(2024, 1, 1) + dt.timedelta(days=i), 2024, 1) for i in range(60)] + [(99, None, 2024, 1)]
+    df = spark.createDataFrame(rows, "id int, created_at timestamp_ntz, y int, m int")
+    load_table(spark, df, path, ["id", "created_at"], ["y", "m"])
+    again = df.where("id >= 50").unionAll(spark.createDataFrame([(7, dt.datetime(2024, 2, 25), 2024, 2)], df.schema))
+    assert load_table(spark, again, path, ["id", "created_at"], ["y", "m"]).rows_inserted == 1
+    pruned = within_range_of(read_table(spark, path, df.schema), again, "created_at")
+    plan = pruned._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(created_at,2024-02-20" in plan and pruned.count() == 12
+
+
 def _brute_force_bind(facts, versions):
     out = {}
     for fid, key, ts in facts:
