@@ -164,7 +164,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
 
     def shingled(tiles: list[list[int]], sources: list[int], texts: list[str]) -> Iterator[tuple]:
         for node, tile, value in zip(sources, tiles, texts, strict=True):
-            yield node, tile, shingle_set(value, words).tobytes()
+            shingles = shingle_set(value, words)
+            if _node(shingles) == node:  # another row with this key may hold another text
+                yield node, tile, shingles.tobytes()
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.drop_duplicates("node")

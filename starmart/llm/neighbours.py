@@ -65,21 +65,33 @@ class StableHashes:
         return np.stack([self._codes(steps[t] + self.moves[order[:, t]]) for t in range(TABLES)])
 
 
+def _members(known: np.ndarray, index: np.ndarray, visited: np.ndarray) -> np.ndarray:
+    """Which vectors lie in the visited buckets of a table, from its buckets in order and that of each vector."""
+    at = np.minimum(np.searchsorted(known, visited), len(known) - 1)
+    open_ = np.zeros(len(known), bool)
+    open_[at[known[at] == visited]] = True
+    return open_[index]
+
+
 def _nearest(queries: dict[str, np.ndarray], ids: np.ndarray, vectors: np.ndarray, buckets: list[tuple] | None, count: int) -> Iterator[tuple]:
-    """The nearest candidates of each query among the held vectors; without buckets, all are candidates."""
+    """The nearest candidates of each query among the held vectors, each key once; without buckets, all are candidates."""
+    repeated = len(np.unique(ids)) < len(ids)
     for query, vector, probes in zip(queries["id"], queries["vector"], queries["probes"], strict=True):
         met = np.full(len(ids), buckets is None)
         if buckets is not None:
             for (known, index), visited in zip(buckets, probes, strict=True):
-                met |= np.isin(known, visited)[index]
+                met |= _members(known, index, visited)
         found = np.flatnonzero(met & (ids != query))
         if not len(found):
             continue
         distances = np.sqrt(((vectors[found] - vector) ** 2).sum(1))
-        if len(found) > count:
+        if len(found) > count and not repeated:
             within = distances <= np.partition(distances, count - 1)[count - 1]
             found, distances = found[within], distances[within]
-        best = np.lexsort((ids[found], distances))[:count]
+        order = np.lexsort((ids[found], distances))
+        if repeated:
+            order = order[np.sort(np.unique(ids[found][order], return_index=True)[1])]
+        best = order[:count]
         yield from zip(itertools.repeat(int(query)), ids[found[best]].tolist(), distances[best].tolist())
 
 
@@ -88,7 +100,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 10, ke
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the distance in double precision;
     ties go to the smaller key. Keys are integers, and a row with the query's key is never its
-    neighbour. Vectors that are null, empty or zero, that hold null, infinite or undefined components,
+    neighbour; of rows that share a key, the nearest counts. Vectors that are null, empty or zero, that hold null, infinite or undefined components,
     or whose dimension is not the most frequent one take no part.
     """
     spark = vectors.sparkSession
@@ -155,7 +167,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 10, ke
             if held:
                 yield from ranked(held)
 
-        return usable.select("id", "v").mapInArrow(run, result).distinct()
+        return usable.select("id", "v").mapInArrow(run, result).groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
 
     near, far = new_work_dir(spark, "neighbours"), new_work_dir(spark, "far-queries")
     search(folder, False).write.parquet(near)

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from starmart.llm.arrow import map_rows
 
 SPACE = "▁"
-CACHED_PARTS = 400_000
-LONGEST_CACHED = 64
+CACHED_PARTS = 150_000
+LONGEST_CACHED = 32
 
 ENCODED = "token_ids binary, spans binary, decoded string"
 

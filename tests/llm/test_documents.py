@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -63,6 +65,15 @@ def test_near_duplicates_odd_rows(odd_docs, no_docs):
     assert near_duplicate_groups(no_docs).count() == 0
 
 
+def test_texts_that_share_a_key_are_compared_as_they_are(spark):
+    # Made-up texts; keys 0 to 19 each stand for two texts, which have a near copy under keys of their own.
+    choose = random.Random(12)
+    texts = [words(choose, "aa", 60) for _ in range(40)]
+    docs = [(i % 20, t) for i, t in enumerate(texts)] + [(100 + i, f"{t} end") for i, t in enumerate(texts)]
+    found = {r.doc_id: r.component_id for r in near_duplicate_groups(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()}
+    assert all(found[100 + i] == i % 20 for i in range(40))
+
+
 def test_large_families_are_compared_in_tiles(spark, monkeypatch):
     from starmart.llm import near_duplicates
 
@@ -106,14 +117,20 @@ def test_rare_languages_are_learned(spark, pieces_model):
 def test_probability_sums_over_all_segmentations(pieces_model, spark):
     docs = spark.createDataFrame([(1, "the then other", "aa"), (2, "ein kein", "bb")], "doc_id bigint, text string, lang string")
     model = fit_languages(docs, pieces_model)
-    (_, found), = model.lattices(["then"])
+    for word in ("then", "donaudampfschifffahrtsgesellschaft" * 30):
+        (_, found), = model.lattices([word])
+        ways = [Fraction(1)]  # exact, whatever the length
+        for end in range(found.shape[1]):
+            ways.append(sum(Fraction(float(model.chances[found[0, end, n], 0])) * ways[end - n] for n in range(min(end + 1, found.shape[2]))))
+        exact = math.log(ways[-1].numerator) - math.log(ways[-1].denominator)
+        assert model.forward(model.chances, found)[0, -1, 0] == pytest.approx(exact)
 
-    def total(at: int) -> float:
-        if at == found.shape[1]:
-            return 1.0
-        return sum(model.chances[found[0, at, n], 0] * total(at + n + 1) for n in range(found.shape[2]) if at + n + 1 <= found.shape[1])
 
-    assert model.forward(model.chances[found])[0, -1, 0] == pytest.approx(total(0))
+def test_only_letters_make_a_language(pieces_model, spark):
+    docs = spark.createDataFrame([(1, "the then other", "aa"), (2, "ein kein", "bb"), (3, "½ ② Ⅷ 12 _", None), (4, "½the", None)],
+                                 "doc_id bigint, text string, lang string")
+    found = identify_languages(docs, fit_languages(docs, pieces_model)).where("lang is null").collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {3: UNKNOWN, 4: "aa"}
 
 
 def test_quality_on_held_out_documents(spark, odd_docs, no_docs):
@@ -236,3 +253,12 @@ def test_vectors_far_from_the_bulk_get_all_their_neighbours(spark):
     assert {query: len(near) for query, near in found.items()} == dict.fromkeys(range(5), 10)
     for query in range(3):
         assert found[query] == np.argsort(np.linalg.norm(points - points[query], axis=1))[1:11].tolist()
+
+
+def test_repeated_vectors_take_one_place(spark):
+    points = np.random.default_rng(10).normal(size=(60, 8))
+    rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(1, points[1].tolist())] * 12 + [(0, points[0].tolist())]
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") == 0).orderBy("rank").collect()
+    distances = np.linalg.norm(points - points[0], axis=1)
+    assert len({r.vec_id for r in found}) == len(found) == 10
+    assert [r.score for r in found] == pytest.approx([distances[r.vec_id] for r in found])
