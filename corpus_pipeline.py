@@ -22,6 +22,9 @@ from starmart.session import new_work_dir
 PIECES = "piece_bpe_32k.model"
 #: A text less likely than this to be in its likeliest language is rejected.
 LEAST_CERTAIN = 0.5
+#: So is a text whose letters are this many times as unlikely, in logarithms, as those of usual texts:
+#: other languages and random letters lie above 2, odd but sound texts below 1.7.
+MOST_STRANGE = 2.0
 
 
 def _without(spark: SparkSession, docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -39,8 +42,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = fit_languages(docs, tokenizer_file(PIECES))
     if not model.languages:
         return docs
-    found = identify_languages(docs, model, names=("__language", "__certain"))
-    return found.where((F.col("__language") != UNKNOWN) & (F.col("__certain") >= LEAST_CERTAIN)).select(docs.columns)
+    found = identify_languages(docs, model, names=("__language", "__certain", "__strange"))
+    clear = (F.col("__language") != UNKNOWN) & (F.col("__certain") >= LEAST_CERTAIN) & (F.col("__strange") <= MOST_STRANGE)
+    return found.where(clear).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
