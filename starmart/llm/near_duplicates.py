@@ -3,7 +3,9 @@
 1. Each text becomes a set of hashed shingles. Equal sets collapse into one node, named by a digest.
 2. Sets are banded by size. In each band the hash range is cut into segments, and the content of a
    segment is a key; similar sets agree in many segments, others in none. Nodes that share a key are
-   candidates, and candidates connected through any keys form a family.
+   candidates, and candidates connected through any keys form a family. Common passages would join
+   ever more of a growing corpus, so large families are parted: only nodes that share a key and may
+   be similar by their sizes and sketches (bits of hashed shingles) stay connected.
 3. A family is cut into tiles of bounded size, by size band and slice; sets in bands too far apart
    cannot be similar and never meet. Within a tile, bit counts of hashed signatures bound each
    overlap from above, and pairs that pass are compared exactly, as sorted arrays. Pairs already
@@ -36,6 +38,8 @@ BAND = 1.5
 TILE_SHINGLES = 400_000
 SET_COST = 100  # comparing a set costs as much as holding so many shingles more
 SIGNATURE_WORDS = 64
+SKETCH_BITS = 1024
+SKETCHES_PER_GROUP = 200_000
 
 
 def _band(size: int) -> int:
@@ -76,6 +80,40 @@ def _node(shingles: np.ndarray) -> int | None:
     return int(mixed(np.add.reduce(mixed(shingles ^ np.uint64(0x5851F42D4C957F2D)), keepdims=True))[0].astype(np.int64))
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    bits = np.zeros(SKETCH_BITS, bool)
+    bits[(shingles % np.uint64(SKETCH_BITS)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
+def _may_be_similar(row: int, others: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, percent: int) -> np.ndarray:
+    """Those of ``others`` whose overlap with ``row``, bounded from above by bit counts, can reach the threshold."""
+    # Each bit that only one of the two has stands for an element that the other lacks.
+    lacking = np.bitwise_count(signatures[row] & ~signatures[others]).sum(1, dtype=np.int64)
+    most = np.minimum(sizes[row] - lacking, sizes[others] - np.bitwise_count(signatures[others] & ~signatures[row]).sum(1, dtype=np.int64))
+    return others[100 * most >= percent * (sizes[row] + sizes[others] - most)]
+
+
+def possible_links(keys: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect, key by key, all nodes connected by pairs that may be similar."""
+    order = np.lexsort((sizes, keys))
+    keys, nodes, sizes, sketches = keys[order], nodes[order], sizes[order], sketches[order]
+    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    links = []
+    for start, end in zip(starts, [*starts[1:], len(keys)], strict=True):
+        root = np.arange(start, end)
+        for row in range(start, end - 1):
+            last = start + int(np.searchsorted(sizes[start:end], sizes[row] * 100 // percent, "right"))
+            others = row + 1 + np.flatnonzero(root[row + 1 - start:last - start] != root[row - start])
+            if not len(others):
+                continue
+            close = _may_be_similar(row, others, sizes, sketches, percent)
+            roots, at = np.unique(root[close - start], return_index=True)
+            links += [(int(nodes[row]), int(nodes[other])) for other in close[at]]
+            root[np.isin(root, roots)] = root[row - start]
+    return links
+
+
 def similar_links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all sets of a tile that similar pairs connect; at most one less than sets."""
     order = np.argsort([len(s) for s in sets], kind="stable")
@@ -91,12 +129,8 @@ def similar_links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> li
         others = row + 1 + np.flatnonzero(root[row + 1:last] != root[row])
         if not len(others):
             continue
-        # Each bit that only one of the two has stands for an element that the other lacks.
-        lacking = np.bitwise_count(signatures[row] & ~signatures[others]).sum(1, dtype=np.int64)
-        most = np.minimum(sizes[row] - lacking, sizes[others] - np.bitwise_count(signatures[others] & ~signatures[row]).sum(1, dtype=np.int64))
-        close = others[100 * most >= percent * (sizes[row] + sizes[others] - most)]
         own = sets[order[row]]
-        for other in close:
+        for other in _may_be_similar(row, others, sizes, signatures, percent):
             if root[other] == root[row]:
                 continue
             theirs = sets[order[other]]
@@ -116,6 +150,30 @@ def _families(signed: DataFrame) -> DataFrame:
     return component_labels(pairs, "node", "first").withColumnRenamed("label", "family")
 
 
+def _parted(members: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Part the families that are too large for one tile; nodes similar to no other leave them."""
+    total = members.groupBy("family").agg(F.sum(F.col("size") + SET_COST).alias("all"))
+    excess = total.where(F.col("all") > TILE_SHINGLES)
+    large = members.join(excess, "family", "left_semi").drop("family").checkpoint()
+    count = large.count()
+    if not count:
+        return members
+    own = signed.join(large.select("node"), "node", "left_semi").dropDuplicates(["node"]).select("node", "size", "keys", "sketch")
+    keyed = own.select("node", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    groups = 1 + count * KEYS // SKETCHES_PER_GROUP
+    sketched = keyed.join(shared, "key", "left_semi").join(own.drop("keys"), "node")
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
+        links = possible_links(rows["key"].to_numpy(), rows["node"].to_numpy(), rows["size"].to_numpy(), sketches, percent)
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    links = sketched.groupBy(F.pmod("key", F.lit(groups)).alias("group")).applyInPandas(link, "a bigint, b bigint")
+    parts = component_labels(links, "a", "b").withColumnRenamed("label", "family")
+    return members.join(excess, "family", "left_anti").unionByName(large.join(parts, "node")).checkpoint()
+
+
 def _tiled(members: DataFrame) -> DataFrame:
     """Assign the members of each family to tiles; those of large families meet in several."""
     band = F.floor(F.log("size") / F.log(F.lit(BAND)) + 1e-9).cast("int")
@@ -154,13 +212,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     def sign(ids: list[int], texts: list[str | None]) -> Iterator[tuple]:
         for i, value in zip(ids, texts, strict=True):
             shingles = shingle_set(value, words)
-            yield i, len(shingles), _node(shingles), candidate_keys(shingles, percent).view(np.int64)
+            yield i, len(shingles), _node(shingles), candidate_keys(shingles, percent).view(np.int64), _sketch(shingles)
 
     folder = new_work_dir(spark, "shingle-keys")
-    map_rows(rows, "doc bigint, size bigint, node bigint, keys array<bigint>", sign).write.parquet(folder)
+    map_rows(rows, "doc bigint, size bigint, node bigint, keys array<bigint>, sketch binary", sign).write.parquet(folder)
     signed = spark.read.parquet(folder)
     nodes = signed.where("node is not null").groupBy("node").agg(F.min("doc").alias("doc"), F.min("size").alias("size"))
-    members = nodes.join(_families(signed), "node").checkpoint()
+    members = _parted(nodes.join(_families(signed), "node").checkpoint(), signed, percent)
 
     def shingled(tiles: list[list[int]], sources: list[int], texts: list[str]) -> Iterator[tuple]:
         for node, tile, value in zip(sources, tiles, texts, strict=True):

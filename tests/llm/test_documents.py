@@ -89,6 +89,22 @@ def test_large_families_are_compared_in_tiles(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups_by_comparing_all(docs, 5, 80)
 
 
+def test_a_common_passage_does_not_join_families(spark, monkeypatch):
+    from starmart.llm import near_duplicates
+
+    # Made-up short texts around one passage; each has one near copy.
+    families, tiled = [], near_duplicates._tiled
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 2000)
+    monkeypatch.setattr(near_duplicates, "_tiled", lambda members: families.append(members) or tiled(members))
+    choose, docs = random.Random(21), []
+    for i in range(100):
+        text = f"{words(choose, 'aa', 15)} all rights are reserved by the owner {words(choose, 'bb', 15)}"
+        docs += [(2 * i, text), (2 * i + 1, f"{text} end")]
+    found = near_duplicate_groups(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups_by_comparing_all(docs, 5, 80)
+    assert {r["count"] for r in families[0].groupBy("family").count().collect()} == {2}
+
+
 def test_languages_are_told_apart(spark, odd_docs, no_docs, pieces_model):
     choose = random.Random(2)
     rows = [(i, words(choose, kind, choose.randint(2, 60)), kind) for i, kind in enumerate(["aa", "bb"] * 150)]
