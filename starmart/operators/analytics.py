@@ -76,25 +76,29 @@ def train_chargeback_model(train: DataFrame, label: str = "has_chargeback"):
 
     The fitted pipeline is saved to the shared work folder and loaded back, so
     the model that scores is the stored one (and carries no training summary
-    into the scoring tasks).
+    into the scoring tasks).  The training rows are stored first, as each step
+    of the fit reads them again.
     """
     from pyspark.ml import Pipeline, PipelineModel
 
-    from starmart.session import new_work_dir
+    from starmart.session import checkpoint_root, new_work_dir
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
+    checkpoint_root(train.sparkSession)
     data = risk_features(train).join(
         train.select("payment_id", F.col(label).cast("double").alias("label")), "payment_id"
+    ).checkpoint()
+    indexer = StringIndexer(
+        inputCols=RISK_CATEGORICAL, outputCols=[f"{c}_ix" for c in RISK_CATEGORICAL], handleInvalid="keep"
     )
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in RISK_CATEGORICAL]
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in RISK_CATEGORICAL], outputCols=[f"{c}_oh" for c in RISK_CATEGORICAL],
         handleInvalid="keep",
     )
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in RISK_CATEGORICAL] + RISK_NUMERIC, outputCol="features")
     model = LogisticRegression(maxIter=50, regParam=0.01, standardization=True)
-    fitted = Pipeline(stages=[*indexers, encoder, assembler, model]).fit(data)
+    fitted = Pipeline(stages=[indexer, encoder, assembler, model]).fit(data)
     path = new_work_dir(train.sparkSession, "chargeback-model")
     fitted.save(path)
     return PipelineModel.load(path)

@@ -27,8 +27,13 @@ def customer_identity_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def chargeback_risk_model(spark: SparkSession, raw_dir: str, holdout: DataFrame | None = None) -> DataFrame:
-    """Train on successful payments and score ``holdout`` (by default every successful payment)."""
-    ok = Warehouse(spark, raw_dir).fact_payments.where(F.col("is_successful_payment"))
+    """Train on successful payments and score ``holdout`` (by default every successful payment).
+
+    What the model takes of the payment fact is stored once, for training and scoring.
+    """
+    checkpoint_root(spark)
+    columns = ["payment_id", *A.RISK_CATEGORICAL, *A.RISK_NUMERIC, "has_chargeback"]
+    ok = Warehouse(spark, raw_dir).fact_payments.where(F.col("is_successful_payment")).select(*columns).checkpoint()
     if holdout is None:
         model = A.train_chargeback_model(ok)
         return A.score_chargeback_risk(model, ok)

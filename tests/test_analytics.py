@@ -116,6 +116,23 @@ def test_risk_model_beats_fraud_score(spark, sf001):
     assert model_auc >= score_auc - 0.01
 
 
+def test_training_rows_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def amount(i):
+        computed.add(1)
+        return float(i % 7)
+
+    rows = spark.range(60).select(
+        F.col("id").alias("payment_id"), *[F.concat(F.lit("c"), F.col("id") % 3).alias(c) for c in A.RISK_CATEGORICAL],
+        amount("id").alias("order_amount"), F.lit(1).alias("fraud_score"), F.lit(2).alias("payment_hour"),
+        (F.col("id") % 4 == 0).alias("has_chargeback"))
+    model = A.train_chargeback_model(rows)
+    assert computed.value == 60
+    assert A.score_chargeback_risk(model, rows).count() == 60
+
+
 # ------------------------------------------------------------------ forecast
 
 
