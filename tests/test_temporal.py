@@ -10,9 +10,12 @@ from starmart.operators.joins import hot_keys_of, point_in_time_join
 from starmart.operators.keys import sum_before, surrogate_keys
 from starmart.operators.merge import merge_insert_only
 from starmart.operators.scd2 import Scd2Spec, scd2_increment, scd2_initial
-from starmart.plans.warehouse import Warehouse
+from starmart.operators.windows import latest_stored
+from starmart.plans.warehouse import Warehouse, clean_records, clean_schema, load_clean_table
 from starmart.session import new_work_dir
 from starmart.sources.tables import load_table, read_table, upsert_partitions, within_range_of
+from tests.compare import rows_of_spark
+from tests.helpers import raw_frame
 
 SPEC = Scd2Spec(key="id", surrogate_key="sk")
 JAN1, FEB1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
@@ -161,3 +164,23 @@ def test_watermark_filter_defaults_for_empty_target(spark):
     assert mark == dt.datetime(1900, 1, 1) and sorted(r.id for r in kept.collect()) == [1, 2]
     kept, mark = filter_after_watermark(src, src.where("id = 1"))
     assert mark == JAN1 and [r.id for r in kept.collect()] == [2]
+
+
+def test_latest_stored_moves_only_rows_of_repeated_keys(spark, tmp_path):
+    made = [(1, 5, "a"), (1, 7, "b"), (2, 1, "c"), (None, 1, "d"), (None, 2, "e"), (3, None, "f")]
+    spark.createDataFrame(made, "id int, at int, v string").write.parquet(str(tmp_path / "t"))
+    table = spark.read.parquet(str(tmp_path / "t"))
+    for most in (2_000_000, 0):
+        assert sorted(r.v for r in latest_stored(table, "id", "at", ["v"], most).collect()) == ["b", "c", "e", "f"]
+    once = latest_stored(table, "id", "at", ["v"])._jdf.queryExecution().optimizedPlan().toString()
+    assert once.index("Union") < once.index("Window")
+
+
+def test_first_load_of_orders_takes_one_shuffle_and_drops_copies(spark, tmp_path):
+    made = [{"order_id": i, "order_uuid": f"u{i}", "order_date": day, "created_at": "2024-03-01 00:00:00"}
+            for i, day in ((1, "2024-01-10"), (1, "2024-01-10"), (2, "2024-02-10"), (None, "unknown"), (None, "unknown"))]
+    raw = raw_frame(spark, "order_records", made)
+    by_month = clean_records("orders", raw, by_month=True)
+    assert by_month._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert load_clean_table(spark, "orders", raw, str(tmp_path / "orders"))["rows_inserted"] == 3
+    assert rows_of_spark(read_table(spark, str(tmp_path / "orders"), clean_schema("orders"))) == rows_of_spark(clean_records("orders", raw))
