@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import shutil
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans.warehouse import RAW_TABLE, Warehouse
+from starmart.session import run_together
 from starmart.sources.raw import read_records
 from starmart.streaming.warehouse import EpochTable, streamed_table, warehouse_stream
 from tests.compare import rows_of_spark
@@ -67,3 +69,18 @@ def test_newest_epoch_of_a_group_holds_all_its_rows(spark, tmp_path):
     assert rows_of_spark(table.rows(spark)) == [(1, "d"), (2, "c")]
     assert rows_of_spark(table.rows(spark, before=1)) == [(1, "a"), (1, "b"), (2, "c")]
     assert rows_of_spark(table.rows(spark, wanted=lambda every: every.where("v = 'a'"))) == [(1, "d")]
+
+
+def test_steps_run_side_by_side_in_the_callers_job_group(spark):
+    context, both = spark.sparkContext, threading.Barrier(2, timeout=30)
+
+    def step(name):
+        both.wait()  # passes only while the other step runs too
+        return name, context.getLocalProperty("spark.jobGroup.id")
+
+    context.setJobGroup("load", "a made-up group")
+    try:
+        assert run_together([(step, ("a",)), (step, ("b",))]) == [("a", "load"), ("b", "load")]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context.setLocalProperty("spark.job.description", None)
