@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.arrow import map_rows
@@ -142,34 +142,51 @@ def similar_links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> li
     return links
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """The same rows from a folder of their own: if they are few, Spark then takes them to what they are joined with."""
+    folder = new_work_dir(rows.sparkSession, "few-rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def key_links(signed: DataFrame) -> DataFrame:
+    """Nodes that share a key, each with the smallest of them: ``node`` and ``first``. Every key is moved once."""
+    keyed = signed.select("node", F.explode("keys").alias("key"))
+    first = F.min("node").over(Window.partitionBy("key").orderBy("node"))
+    return keyed.select("node", first.alias("first")).where("node != first").distinct()
+
+
 def _families(signed: DataFrame) -> DataFrame:
     """Nodes that share keys, directly or through others: ``node`` and ``family``."""
-    keyed = signed.select("node", F.explode("keys").alias("key"))
-    first = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    pairs = keyed.join(first, "key").where("node != first").select("node", "first").distinct()
-    return component_labels(pairs, "node", "first").withColumnRenamed("label", "family")
+    return component_labels(key_links(signed), "node", "first").withColumnRenamed("label", "family")
+
+
+def shared_sketches(own: DataFrame) -> DataFrame:
+    """One row with size and sketch for each key that a node shares; a node's sketch meets its keys as one list."""
+    keyed = own.select("node", F.explode("keys").alias("key"))
+    shared = keyed.withColumn("holders", F.count("node").over(Window.partitionBy("key"))).where("holders > 1")
+    lists = shared.groupBy("node").agg(F.collect_list("key").alias("keys"))
+    return lists.join(own.drop("keys"), "node").select("node", "size", "sketch", F.explode("keys").alias("key"))
 
 
 def _parted(members: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """Part the families that are too large for one tile; nodes similar to no other leave them."""
     total = members.groupBy("family").agg(F.sum(F.col("size") + SET_COST).alias("all"))
     excess = total.where(F.col("all") > TILE_SHINGLES)
-    large = members.join(excess, "family", "left_semi").drop("family").checkpoint()
+    large = _written(members.join(excess, "family", "left_semi").drop("family"))
     count = large.count()
     if not count:
         return members
-    own = signed.join(large.select("node"), "node", "left_semi").dropDuplicates(["node"]).select("node", "size", "keys", "sketch")
-    keyed = own.select("node", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    own = signed.where(F.size("keys") > 0).join(large.select("node"), "node", "left_semi")
+    own = own.dropDuplicates(["node"]).select("node", "size", "keys", "sketch")
     groups = 1 + count * KEYS // SKETCHES_PER_GROUP
-    sketched = keyed.join(shared, "key", "left_semi").join(own.drop("keys"), "node")
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
         links = possible_links(rows["key"].to_numpy(), rows["node"].to_numpy(), rows["size"].to_numpy(), sketches, percent)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    links = sketched.groupBy(F.pmod("key", F.lit(groups)).alias("group")).applyInPandas(link, "a bigint, b bigint")
+    links = shared_sketches(own).groupBy(F.pmod("key", F.lit(groups)).alias("group")).applyInPandas(link, "a bigint, b bigint")
     parts = component_labels(links, "a", "b").withColumnRenamed("label", "family")
     return members.join(excess, "family", "left_anti").unionByName(large.join(parts, "node")).checkpoint()
 
@@ -210,9 +227,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     rows = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("t"))
 
     def sign(ids: list[int], texts: list[str | None]) -> Iterator[tuple]:
+        signed_here = set()
         for i, value in zip(ids, texts, strict=True):
             shingles = shingle_set(value, words)
-            yield i, len(shingles), _node(shingles), candidate_keys(shingles, percent).view(np.int64), _sketch(shingles)
+            node = _node(shingles)
+            # Copies that lie together need their keys once.
+            keys = np.zeros(0, np.uint64) if node in signed_here else candidate_keys(shingles, percent)
+            signed_here.add(node)
+            yield i, len(shingles), node, keys.view(np.int64), _sketch(shingles)
 
     folder = new_work_dir(spark, "shingle-keys")
     map_rows(rows, "doc bigint, size bigint, node bigint, keys array<bigint>, sketch binary", sign).write.parquet(folder)
@@ -232,7 +254,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
         return pd.DataFrame(similar_links(tile["node"].to_numpy(), sets, percent), columns=["a", "b"], dtype="int64")
 
     # The texts of a family are fetched once; each set is then sent to its tiles.
-    tiles = _tiled(members).groupBy("doc", "node").agg(F.collect_set(F.xxhash64("family", "tile")).alias("tiles"))
+    tiles = _written(_tiled(members).groupBy("doc", "node").agg(F.collect_set(F.xxhash64("family", "tile")).alias("tiles")))
     sets = map_rows(tiles.join(rows, "doc").select("tiles", "node", "t"), "node bigint, tiles array<bigint>, shingles binary", shingled)
     links = sets.withColumn("tile", F.explode("tiles")).drop("tiles").groupBy("tile").applyInPandas(compare, "a bigint, b bigint")
     labels = component_labels(links, "a", "b")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import common_subsequence, find_leaks
 from starmart.llm.language import UNKNOWN, fit_languages, identify_languages
-from starmart.llm.near_duplicates import near_duplicate_groups
+from starmart.llm.near_duplicates import key_links, near_duplicate_groups, shared_sketches
 from starmart.llm.neighbours import nearest_neighbours
 from starmart.llm.personal_data import find_personal_data, masked_text
 from starmart.llm.quality import fit_quality, score_quality
@@ -105,6 +105,22 @@ def test_a_common_passage_does_not_join_families(spark, monkeypatch):
     assert {r["count"] for r in families[0].groupBy("family").count().collect()} == {2}
 
 
+def test_keys_are_moved_once_and_sketches_once_for_each_node(spark):
+    rows = [(1, 9, [10, 20, 30], b"a"), (2, 9, [10, 20], b"b"), (3, 9, [20, 40], b"c"), (3, 9, [], b"c"), (4, 9, [50], b"d")]
+    signed = spark.createDataFrame(rows, "node bigint, size bigint, keys array<bigint>, sketch binary")
+    links = key_links(signed)
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning(key") == 1
+    assert sorted(map(tuple, links.collect())) == [(2, 1), (3, 1)]
+
+    sketches = shared_sketches(signed.where(F.size("keys") > 0))
+    assert sorted((r.node, r.key, bytes(r.sketch)) for r in sketches.collect()) == [
+        (1, 10, b"a"), (1, 20, b"a"), (2, 10, b"b"), (2, 20, b"b"), (3, 20, b"c")]
+    # Keys become rows only after a node's list of keys has met its sketch.
+    plan = sketches._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join Inner")
+
+
 def test_languages_are_told_apart(spark, odd_docs, no_docs, pieces_model):
     choose = random.Random(2)
     rows = [(i, words(choose, kind, choose.randint(2, 60)), kind) for i, kind in enumerate(["aa", "bb"] * 150)]
