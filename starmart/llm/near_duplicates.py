@@ -150,10 +150,10 @@ def _written(rows: DataFrame) -> DataFrame:
 
 
 def key_links(signed: DataFrame) -> DataFrame:
-    """Nodes that share a key, each with the smallest of them: ``node`` and ``first``. Every key is moved once."""
+    """Nodes that share a key, each with the smallest of them: ``node`` and ``first``."""
     keyed = signed.select("node", F.explode("keys").alias("key"))
-    first = F.min("node").over(Window.partitionBy("key").orderBy("node"))
-    return keyed.select("node", first.alias("first")).where("node != first").distinct()
+    first = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    return keyed.join(first, "key").where("node != first").select("node", "first").distinct()
 
 
 def _families(signed: DataFrame) -> DataFrame:
